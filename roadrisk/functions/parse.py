@@ -2,6 +2,8 @@
 
 Spark runs in ANSI mode, where a plain ``cast`` raises on bad input; every parser
 here uses ``try_*`` forms plus a shape check, so one bad line never fails a job.
+Each parser is Spark SQL text over a column expression (see
+:mod:`roadrisk.functions.text` for why), wrapped as a Column by ``parse``.
 """
 
 from __future__ import annotations
@@ -9,38 +11,65 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?$"
-_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+from roadrisk.functions.text import q
 
+_TIME = "'^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$'"
 
-def parse_id(c: Column) -> Column:
-    """Accident number: integer text, or any numeric text (e.g. ``5.00023e+5``) with an integral value."""
-    as_double = F.when(c.rlike(_DECIMAL), c.try_cast("double"))
-    via_double = as_double.try_cast("bigint")
-    integral = F.when(via_double.cast("double") == as_double, via_double)
-    return F.coalesce(F.when(c.rlike(_INTEGER), c.try_cast("bigint")), integral)
 
+def _double_sql(e: str) -> str:
+    """Text to a finite double; NaN, infinities and Java's ``d``/``f`` suffixes are refused."""
+    d = f"try_cast({e} AS DOUBLE)"
+    return (
+        f"CASE WHEN lower(right({e}, 1)) NOT IN ('d', 'f', 'n', 'y') AND NOT isnan({d}) "
+        f"AND abs({d}) <= 1.7976931348623157E308 THEN {d} END"
+    )
 
-def parse_date(c: Column) -> Column:
+
+def id_sql(e: str) -> str:
+    """Accident number: integer text, or numeric text (e.g. ``5.00023e+5``) with an integral value."""
+    d = _double_sql(e)
+    return f"coalesce(try_cast({e} AS BIGINT), CASE WHEN try_cast({d} AS BIGINT) = {d} THEN try_cast({d} AS BIGINT) END)"
+
+
+def date_sql(e: str) -> str:
     """Calendar date written year-month-day with dashes; impossible dates give null."""
-    return F.try_to_date(c, "yyyy-M-d")
+    return f"try_to_date({e}, 'yyyy-M-d')"
 
 
-def parse_time(c: Column) -> Column:
+def time_sql(e: str) -> str:
     """Time of day ``H:m:s`` with hour 0-23, normalised to ``HH:mm:ss`` text."""
-    h = F.regexp_extract(c, _TIME, 1).try_cast("int")
-    m = F.regexp_extract(c, _TIME, 2).try_cast("int")
-    s = F.regexp_extract(c, _TIME, 3).try_cast("int")
-    valid = c.rlike(_TIME) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
+    h, m, s = (f"try_cast(split_part({e}, ':', {i}) AS INT)" for i in (1, 2, 3))
+    return (
+        f"CASE WHEN {e} RLIKE {_TIME} AND {h} <= 23 AND {m} <= 59 AND {s} <= 59 "
+        f"THEN format_string('%02d:%02d:%02d', {h}, {m}, {s}) END"
+    )
 
 
-def parse_decimal(c: Column) -> Column:
+def decimal_sql(e: str) -> str:
     """Decimal number with a decimal comma or point."""
-    return F.when(c.rlike(_DECIMAL), F.regexp_replace(c, ",", ".").try_cast("double"))
+    return _double_sql(f"replace({e}, ',', '.')")
 
 
-def parse_count(c: Column) -> Column:
+def count_sql(e: str) -> str:
     """Integer count; decimal text such as ``2.0`` is not an integer and gives null."""
-    return F.when(c.rlike(_INTEGER), c.try_cast("int"))
+    return f"try_cast({e} AS INT)"
+
+
+def parse_id(name: str) -> Column:
+    return F.expr(id_sql(q(name)))
+
+
+def parse_date(name: str) -> Column:
+    return F.expr(date_sql(q(name)))
+
+
+def parse_time(name: str) -> Column:
+    return F.expr(time_sql(q(name)))
+
+
+def parse_decimal(name: str) -> Column:
+    return F.expr(decimal_sql(q(name)))
+
+
+def parse_count(name: str) -> Column:
+    return F.expr(count_sql(q(name)))

@@ -3,28 +3,74 @@
 Java's ``\\s`` and Spark's ``trim`` only know ASCII blanks; the ``(?U)`` flag
 switches the regex engine to Unicode white space, so non-breaking and other
 Unicode blanks are stripped and collapsed like ordinary ones.
+
+Expressions are written as Spark SQL text and parsed once on the JVM: a
+projection over thirty columns is then a handful of calls from Python instead
+of hundreds, which keeps plan construction short.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Texts that stand for a missing value, compared after trimming and upper-casing.
 NULL_TOKENS: list[str] = ["NA", "(NULL)", "NULL", ""]
 
-_EDGE_BLANKS = r"(?U)^\s+|\s+$"
-_BLANK_RUNS = r"(?U)\s+"
-
 # Accented Latin letters and their plain counterparts, for accent-free slugs.
 _ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ"
 _PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy"
 
+# Unicode white-space characters (the White_Space property), as SQL escapes.
+WHITE_SPACE_CODES: list[int] = [
+    0x0009, 0x000A, 0x000B, 0x000C, 0x000D, 0x0020, 0x0085, 0x00A0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008,
+    0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+_WS_SQL = "'" + "".join(f"\\u{c:04X}" for c in WHITE_SPACE_CODES) + "'"
+_SPACES_SQL = "'" + " " * len(WHITE_SPACE_CODES) + "'"
+
+
+def q(name: str) -> str:
+    """Quote a column name for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def trim_unicode_sql(expr: str) -> str:
+    """Unicode blanks mapped to spaces (``translate``, no regex), then edge spaces trimmed."""
+    return f"trim(translate({expr}, {_WS_SQL}, {_SPACES_SQL}))"
+
+
+def squeeze_sql(expr: str) -> str:
+    """Strip edge blanks and collapse inner blank runs to one space.
 
-def clean_text(c: Column) -> Column:
+    The regex only runs on values that actually hold a double space.
+    """
+    t = trim_unicode_sql(expr)
+    return f"CASE WHEN instr({t}, '  ') > 0 THEN regexp_replace({t}, ' {{2,}}', ' ') ELSE {t} END"
+
+
+def clean_text_sql(expr: str) -> str:
+    tokens = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+    s = squeeze_sql(expr)
+    return f"CASE WHEN upper({s}) IN ({tokens}) THEN CAST(NULL AS STRING) ELSE {s} END"
+
+
+def clean_text(name: str) -> Column:
     """Strip and collapse Unicode white space; null-like tokens become null."""
-    stripped = F.regexp_replace(F.regexp_replace(c, _EDGE_BLANKS, ""), _BLANK_RUNS, " ")
-    return F.when(F.upper(stripped).isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(stripped)
+    return F.expr(clean_text_sql(q(name)))
+
+
+def strip_accents_sql(expr: str) -> str:
+    return f"translate({expr}, '{_ACCENTED}', '{_PLAIN}')"
+
+
+def slug_sql(expr: str) -> str:
+    """Column-name slug: no accents, lower case, blank runs to ``_``."""
+    return f"replace(lower({strip_accents_sql(squeeze_sql(expr))}), ' ', '_')"
 
 
 def strip_accents(c: Column) -> Column:
@@ -34,18 +80,15 @@ def strip_accents(c: Column) -> Column:
 
 def trim_unicode(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_BLANKS, "")
+    return F.trim(F.translate(c, "".join(chr(x) for x in WHITE_SPACE_CODES), " " * len(WHITE_SPACE_CODES)))
 
 
 def slug(c: Column) -> Column:
-    """Column-name slug of a token: no accents, lower case, blank runs to ``_``."""
-    return F.regexp_replace(F.lower(strip_accents(trim_unicode(c))), _BLANK_RUNS, "_")
+    """Column-name slug of a token (Column form of :func:`slug_sql`)."""
+    return F.regexp_replace(F.lower(strip_accents(trim_unicode(c))), r"(?U)\s+", "_")
 
 
 def slug_text(text: str) -> str:
     """The same slug computed on a Python string (for names built on the driver)."""
-    import re
-    import unicodedata
-
     plain = "".join(ch for ch in unicodedata.normalize("NFKD", text.strip()) if not unicodedata.combining(ch))
     return re.sub(r"\s+", "_", plain.lower())

@@ -19,8 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.measures import cut
-from roadrisk.functions.text import slug, trim_unicode
+from roadrisk.functions.text import q, slug_sql, trim_unicode, trim_unicode_sql
 from roadrisk.schema import EXPECTED_LAYOUT_FLAGS, FEATURE_COLUMNS, SEVERITY_CLASSES, SHIFTS, TRUSTED_COLUMNS
 
 # Fase-do-dia values that count as low light.
@@ -55,67 +54,82 @@ class FeatureSpec:
 DEFAULT_SPEC = FeatureSpec()
 
 
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+
+
 def add_calendar(df: DataFrame) -> DataFrame:
     """Hour, month, quarter, ISO weekday (1 = Monday), weekend flag and shift."""
-    hora = F.substring("horario", 1, 2).try_cast("int")
-    dia = (F.weekday("data") + 1).cast("int")
-    turno = F.when(hora <= SHIFT_LAST_HOURS[0], SHIFTS[0])
-    for last, name in zip(SHIFT_LAST_HOURS[1:], SHIFTS[1:-1]):
-        turno = turno.when(hora <= last, name)
-    turno = turno.otherwise(SHIFTS[-1])
+    hora = "try_cast(substring(horario, 1, 2) AS INT)"
+    turno = "CASE " + " ".join(
+        f"WHEN {hora} <= {last} THEN '{name}'" for last, name in zip(SHIFT_LAST_HOURS, SHIFTS[:-1])
+    ) + f" ELSE '{SHIFTS[-1]}' END"
     return df.withColumns(
         {
-            "hora": hora,
-            "mes": F.month("data").cast("int"),
-            "trimestre": F.quarter("data").cast("int"),
-            "dia_da_semana": dia,
-            "fim_de_semana": dia.isin(WEEKEND_DAYS),
-            "turno": turno,
+            "hora": F.expr(hora),
+            "mes": F.expr("CAST(month(data) AS INT)"),
+            "trimestre": F.expr("CAST(quarter(data) AS INT)"),
+            "dia_da_semana": F.expr("CAST(weekday(data) + 1 AS INT)"),
+            "fim_de_semana": F.expr(f"weekday(data) + 1 IN ({_sql_list(WEEKEND_DAYS)})"),
+            "turno": F.expr(turno),
         }
     )
 
 
-def severity_index(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
+def severity_index_sql(spec: FeatureSpec = DEFAULT_SPEC) -> str:
     """Weighted victim index; null when any part is null."""
     return (
-        F.col("mortos") * spec.weight_deaths
-        + F.col("feridos_graves") * spec.weight_serious
-        + F.col("feridos_leves") * spec.weight_light
-    ).cast("int")
+        f"CAST(mortos * {spec.weight_deaths} + feridos_graves * {spec.weight_serious} "
+        f"+ feridos_leves * {spec.weight_light} AS INT)"
+    )
+
+
+def cut_sql(expr: str, edges, labels) -> str:
+    """Ordinal bins with inclusive upper edges; above the last edge and null take the last label."""
+    if len(labels) != len(edges) + 1:
+        raise ValueError("cut needs exactly one more label than edges")
+    whens = " ".join(f"WHEN {expr} <= {float(e)!r} THEN '{lab}'" for e, lab in zip(edges, labels))
+    return f"CASE {whens} ELSE '{labels[-1]}' END"
 
 
 def add_severity(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Severity index, fatal and low-light flags, ordinal severity class."""
-    df = df.withColumn("indice_gravidade", severity_index(spec))
+    df = df.withColumn("indice_gravidade", F.expr(severity_index_sql(spec)))
     return df.withColumns(
         {
-            "fatal": F.col("mortos") > 0,
-            "periodo_noturno": F.col("fase_dia").isin(list(spec.low_light)),
-            "classe_gravidade": cut(F.col("indice_gravidade"), spec.class_edges, spec.class_labels),
+            "fatal": F.expr("mortos > 0"),
+            "periodo_noturno": F.expr(f"fase_dia IN ({_sql_list(spec.low_light)})"),
+            "classe_gravidade": F.expr(cut_sql("indice_gravidade", spec.class_edges, spec.class_labels)),
         }
     )
 
 
 def add_segment(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Kilometre bin and segment key ``uf_br_bin`` (null when a part is null)."""
-    km_faixa = (F.floor(F.col("km") / spec.km_bin) * spec.km_bin).cast("int")
-    df = df.withColumn("km_faixa", km_faixa)
-    return df.withColumn("trecho", F.concat(F.col("uf"), F.lit("_"), F.col("br"), F.lit("_"), F.col("km_faixa").cast("string")))
+    df = df.withColumn("km_faixa", F.expr(f"CAST(floor(km / {spec.km_bin}) * {spec.km_bin} AS INT)"))
+    return df.withColumn("trecho", F.expr("concat(uf, '_', br, '_', CAST(km_faixa AS STRING))"))
 
 
-def _tokens(c: Column, separator: str) -> Column:
+def _tokens_sql(expr: str, separator: str) -> str:
     """Distinct trimmed non-empty pieces of a multi-valued field."""
+    sep = re.escape(separator).replace("\\", "\\\\").replace("'", "\\'")
+    return (
+        f"array_distinct(filter(transform(split({expr}, '{sep}'), x -> {trim_unicode_sql('x')}), x -> x != ''))"
+    )
+
+
+def _tokens(c: Column, separator: str) -> Column:
     pieces = F.transform(F.split(c, re.escape(separator)), trim_unicode)
     return F.array_distinct(F.filter(pieces, lambda x: x != ""))
 
 
 def layout_tokens(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct layout tokens, the flag column each becomes and the rows holding it."""
-    exploded = df.select(F.explode(_tokens(F.col(spec.layout_column), spec.layout_separator)).alias("token"))
+    exploded = df.select(F.explode(F.expr(_tokens_sql(q(spec.layout_column), spec.layout_separator))).alias("token"))
     return (
         exploded.groupBy("token")
         .agg(F.count(F.lit(1)).alias("linhas"))
-        .select("token", F.concat(F.lit("tem_"), slug(F.col("token"))).alias("coluna"), "linhas")
+        .select("token", F.expr(f"concat('tem_', {slug_sql('token')})").alias("coluna"), "linhas")
     )
 
 
@@ -138,9 +152,9 @@ def discover_layout_flags(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> li
 
 def add_layout_flags(df: DataFrame, flags: list[str], spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """One boolean per flag: the row holds a token whose slug is that flag's."""
-    slugs = F.transform(_tokens(F.col(spec.layout_column), spec.layout_separator), slug)
-    df = df.withColumn("_layout_slugs", slugs)
-    df = df.withColumns({f: F.array_contains(F.col("_layout_slugs"), f[len("tem_"):]) for f in flags})
+    tokens = _tokens_sql(q(spec.layout_column), spec.layout_separator)
+    df = df.withColumn("_layout_slugs", F.expr(f"transform({tokens}, x -> {slug_sql('x')})"))
+    df = df.withColumns({f: F.expr(f"array_contains(_layout_slugs, '{f[len('tem_'):]}')") for f in flags})
     return df.drop("_layout_slugs")
 
 

@@ -33,9 +33,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow input over the cluster's task slots.
+
+    Cleaning is CPU-bound; a source that arrives as fewer splits than there are
+    task slots (one small file, one row group) would otherwise be cleaned by
+    one task.  Inputs that already have enough splits are left alone, so large
+    tables pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw report lines as published (all text, plus ``ano_arquivo`` and ``lote_id``)."""
-    return spark.read.parquet(table_path(data_dir, REPORTS))
+    return spread(spark.read.parquet(table_path(data_dir, REPORTS)))
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
