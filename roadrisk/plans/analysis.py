@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators import profiles, stats
 from roadrisk.operators.ordered import top_k
-from roadrisk.plans.data import AccidentData
+from roadrisk.plans.data import AccidentData, accident_data
 from roadrisk.schema import ANALYTICS_NUMERIC, TRUSTED_NUMERIC
 
 SEGMENT_METRICS = ["qtd_acidentes", "indice_gravidade_total", "indice_gravidade_medio", "pct_acidentes_fatais"]
@@ -15,84 +15,84 @@ SEGMENT_METRICS = ["qtd_acidentes", "indice_gravidade_total", "indice_gravidade_
 
 def severity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, mean index and fatal share for each hour of the day."""
-    return profiles.severity_by(AccidentData(spark, data_dir).analytics, "hora")
+    return profiles.severity_by(accident_data(spark, data_dir).analytics, "hora")
 
 
 def severity_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, mean index and fatal share per shift, in day order."""
-    return profiles.severity_by_shift(AccidentData(spark, data_dir).analytics)
+    return profiles.severity_by_shift(accident_data(spark, data_dir).analytics)
 
 
 def severity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, mean index and fatal share per calendar month."""
-    return profiles.severity_by(AccidentData(spark, data_dir).analytics, "mes")
+    return profiles.severity_by(accident_data(spark, data_dir).analytics, "mes")
 
 
 def severity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, mean index and fatal share per ISO weekday."""
-    return profiles.severity_by(AccidentData(spark, data_dir).analytics, "dia_da_semana")
+    return profiles.severity_by(accident_data(spark, data_dir).analytics, "dia_da_semana")
 
 
 def severity_weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working days against weekends."""
-    return profiles.severity_weekday_vs_weekend(AccidentData(spark, data_dir).analytics)
+    return profiles.severity_weekday_vs_weekend(accident_data(spark, data_dir).analytics)
 
 
 def severity_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per severity class: count, fatal share and mean index."""
-    return profiles.severity_class_profile(AccidentData(spark, data_dir).analytics)
+    return profiles.severity_class_profile(accident_data(spark, data_dir).analytics)
 
 
 def target_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rarest severity class and overall fatal share."""
-    return profiles.target_imbalance(AccidentData(spark, data_dir).analytics)
+    return profiles.target_imbalance(accident_data(spark, data_dir).analytics)
 
 
 def road_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity of roads with at least 500 accidents, with two rankings."""
-    return profiles.road_severity(AccidentData(spark, data_dir).analytics)
+    return profiles.road_severity(accident_data(spark, data_dir).analytics)
 
 
 def cause_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 grouped causes by mean severity among causes with at least 200 accidents."""
-    return profiles.cause_severity(AccidentData(spark, data_dir).analytics)
+    return profiles.cause_severity(accident_data(spark, data_dir).analytics)
 
 
 def cause_top_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 grouped causes by frequency."""
-    return profiles.cause_top_by_frequency(AccidentData(spark, data_dir).analytics)
+    return profiles.cause_top_by_frequency(accident_data(spark, data_dir).analytics)
 
 
 def layout_token_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per layout flag: frequency, share, mean index and fatal share."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     return profiles.layout_token_severity(data.analytics, data.layout_flags)
 
 
 def severity_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, deaths, mean index and fatal share per macro-region."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     return profiles.severity_by_region(data.analytics, data.regions)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the numeric trusted columns."""
-    return stats.describe_numeric(AccidentData(spark, data_dir).trusted, TRUSTED_NUMERIC)
+    return stats.describe_numeric(accident_data(spark, data_dir).trusted, TRUSTED_NUMERIC)
 
 
 def severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank quantiles of the severity index."""
-    return stats.severity_quantiles(AccidentData(spark, data_dir).analytics)
+    return stats.severity_quantiles(accident_data(spark, data_dir).analytics)
 
 
 def approx_severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the severity index for very large layers."""
-    return stats.approx_severity_quantiles(AccidentData(spark, data_dir).analytics)
+    return stats.approx_severity_quantiles(accident_data(spark, data_dir).analytics)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of the numeric columns of both layers."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     return stats.correlation_matrix(
         [("trusted", data.trusted, TRUSTED_NUMERIC), ("analytics", data.analytics, ANALYTICS_NUMERIC)]
     )
@@ -100,14 +100,14 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics column pairs with |r| >= 0.6."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     corr = stats.correlation_matrix([("analytics", data.analytics, ANALYTICS_NUMERIC)])
     return stats.redundant_pairs(corr)
 
 
 def histogram_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of the raw numerics, the index and the segment metrics."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     return stats.histogram(
         [
             (data.trusted, TRUSTED_NUMERIC, 50),
@@ -119,7 +119,7 @@ def histogram_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxplot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of the raw numerics, the index and the segment metrics."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     return stats.boxplot(
         [
             (data.trusted, TRUSTED_NUMERIC),
@@ -140,34 +140,34 @@ def _crosstab(data: AccidentData, layers: tuple[str, ...] = ("trusted", "analyti
 
 def crosstab_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome share within each condition value, on both layers."""
-    return _crosstab(AccidentData(spark, data_dir))
+    return _crosstab(accident_data(spark, data_dir))
 
 
 def crosstab_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity-class shares per condition value as one wide row."""
-    shares = _crosstab(AccidentData(spark, data_dir), ("analytics",)).drop("camada")
+    shares = _crosstab(accident_data(spark, data_dir), ("analytics",)).drop("camada")
     return profiles.crosstab_pivot(shares)
 
 
 def worst_class_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition values ranked by their share of the worst severity class."""
-    shares = _crosstab(AccidentData(spark, data_dir), ("analytics",)).drop("camada")
+    shares = _crosstab(accident_data(spark, data_dir), ("analytics",)).drop("camada")
     return profiles.worst_class_order(profiles.crosstab_pivot(shares))
 
 
 def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative share of severity held by the worst segments."""
-    return stats.pareto_curve(AccidentData(spark, data_dir).segments).drop("_s")
+    return stats.pareto_curve(accident_data(spark, data_dir).segments).drop("_s")
 
 
 def worst_decile_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of severity held by the worst 10 % of segments."""
-    return stats.worst_share(AccidentData(spark, data_dir).segments, 0.10)
+    return stats.worst_share(accident_data(spark, data_dir).segments, 0.10)
 
 
 def top_severe_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 segments with the highest total severity."""
-    seg = AccidentData(spark, data_dir).segments.where(F.col("trecho").isNotNull())
+    seg = accident_data(spark, data_dir).segments.where(F.col("trecho").isNotNull())
     order = [F.col("indice_gravidade_total").desc_nulls_last(), F.col("trecho").asc()]
     return top_k(seg, order, 20).select(
         "posicao",
@@ -185,9 +185,9 @@ def top_severe_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of segments with one accident and without deaths."""
-    return stats.segment_sparsity(AccidentData(spark, data_dir).segments)
+    return stats.segment_sparsity(accident_data(spark, data_dir).segments)
 
 
 def accidents_per_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct segments and accidents per segment."""
-    return stats.accidents_per_segment(AccidentData(spark, data_dir).analytics)
+    return stats.accidents_per_segment(accident_data(spark, data_dir).analytics)

@@ -9,6 +9,8 @@ clean-and-deduplicate shuffle, and a lost executor only loses work since then.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +84,28 @@ class AccidentData:
     @cached_property
     def roads(self) -> DataFrame:
         return road_profile(self.analytics)
+
+
+_SHARED: dict[tuple[int, str], AccidentData] = {}
+
+
+def accident_data(spark: SparkSession, data_dir: str, stage: bool = True) -> AccidentData:
+    """The layers of a data folder; inside :func:`shared_layers` every report reuses one set."""
+    found = _SHARED.get((id(spark), data_dir))
+    return found if found is not None else AccidentData(spark, data_dir, stage=stage)
+
+
+@contextmanager
+def shared_layers(spark: SparkSession, data_dir: str) -> Iterator[AccidentData]:
+    """Let every report built inside the block share one staged trusted layer and its derived layers.
+
+    A job that writes many reports cleans and de-duplicates the raw lines once
+    instead of once per report.
+    """
+    key = (id(spark), data_dir)
+    data = AccidentData(spark, data_dir)
+    _SHARED[key] = data
+    try:
+        yield data
+    finally:
+        _SHARED.pop(key, None)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import clean, profiles
 from roadrisk.operators.features import layout_tokens, rare_causes
-from roadrisk.plans.data import AccidentData
+from roadrisk.plans.data import accident_data
 from roadrisk.schema import EXPECTED_LAYOUT_FLAGS, FEATURE_COLUMNS, SEGMENT_COLUMNS, TRUSTED_COLUMNS
 
 # Columns the analytics query shows next to the features.
@@ -31,81 +31,81 @@ ANALYTICS_VIEW_BASE = [
 
 def raw_to_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted accident layer: every raw line cleaned and typed, identical lines once."""
-    return AccidentData(spark, data_dir).trusted
+    return accident_data(spark, data_dir).trusted
 
 
 def rule_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain-rule violation counts per yearly file, before identical lines are removed."""
-    return clean.rule_validation_report(AccidentData(spark, data_dir, stage=False).typed)
+    return clean.rule_validation_report(accident_data(spark, data_dir, stage=False).typed)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical lines removed and repeated ids / place-time keys kept, per yearly file."""
-    return clean.duplicate_report(AccidentData(spark, data_dir, stage=False).typed)
+    return clean.duplicate_report(accident_data(spark, data_dir, stage=False).typed)
 
 
 def cross_year_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident ids found on more than one trusted row."""
-    return clean.cross_year_duplicate_ids(AccidentData(spark, data_dir, stage=False).trusted)
+    return clean.cross_year_duplicate_ids(accident_data(spark, data_dir, stage=False).trusted)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics accident rows: identifying columns plus every engineered feature."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     cols = ANALYTICS_VIEW_BASE + FEATURE_COLUMNS + data.layout_flags + ["causa_acidente_agrupada"]
     return data.analytics.select(*cols)
 
 
 def segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per road segment with volume, victims and severity statistics."""
-    return AccidentData(spark, data_dir).segments
+    return accident_data(spark, data_dir).segments
 
 
 def layout_token_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct layout tokens and the flag column each becomes."""
-    return layout_tokens(AccidentData(spark, data_dir, stage=False).trusted)
+    return layout_tokens(accident_data(spark, data_dir, stage=False).trusted)
 
 
 def rare_cause_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Causes below 0.5 % of rows, merged into ``Outros`` by the features."""
-    data = AccidentData(spark, data_dir, stage=False)
+    data = accident_data(spark, data_dir, stage=False)
     return rare_causes(data.trusted, data.spec)
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, placeholders and cardinality of every trusted column."""
-    return profiles.data_quality_profile(AccidentData(spark, data_dir).trusted)
+    return profiles.data_quality_profile(accident_data(spark, data_dir).trusted)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct counts per trusted column, for very large layers."""
-    return profiles.approx_distinct_profile(AccidentData(spark, data_dir, stage=False).trusted)
+    return profiles.approx_distinct_profile(accident_data(spark, data_dir, stage=False).trusted)
 
 
 def frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value frequencies of the categorical trusted columns."""
-    return profiles.frequency_table(AccidentData(spark, data_dir).trusted)
+    return profiles.frequency_table(accident_data(spark, data_dir).trusted)
 
 
 def place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident counts by state, road and municipality."""
-    return profiles.place_counts(AccidentData(spark, data_dir, stage=False).trusted)
+    return profiles.place_counts(accident_data(spark, data_dir, stage=False).trusted)
 
 
 def calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident counts by year, month, hour and weekday."""
-    return profiles.calendar_counts(AccidentData(spark, data_dir, stage=False).trusted)
+    return profiles.calendar_counts(accident_data(spark, data_dir, stage=False).trusted)
 
 
 def publication_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per published version by months between accident and publication."""
-    data = AccidentData(spark, data_dir, stage=False)
+    data = accident_data(spark, data_dir, stage=False)
     return profiles.publication_lag_profile(data.typed_with_batch, data.batches)
 
 
 def layer_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape of the trusted, analytics and segment layers against their expected columns."""
-    data = AccidentData(spark, data_dir)
+    data = accident_data(spark, data_dir)
     expected_analytics = TRUSTED_COLUMNS + FEATURE_COLUMNS + ["causa_acidente_agrupada"] + EXPECTED_LAYOUT_FLAGS
     return profiles.layer_structure(
         [

@@ -5,49 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import segments
-from roadrisk.plans.data import AccidentData
+from roadrisk.plans.data import accident_data
 
 
 def road_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each federal road, ranked by total severity."""
-    return AccidentData(spark, data_dir).roads
+    return accident_data(spark, data_dir).roads
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each road segment for prioritisation."""
-    return AccidentData(spark, data_dir).segment_profile
+    return accident_data(spark, data_dir).segment_profile
 
 
 def hotspot_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 segments with the highest total severity."""
-    return segments.hotspot_segments(AccidentData(spark, data_dir).segment_profile)
+    return segments.hotspot_segments(accident_data(spark, data_dir).segment_profile)
 
 
 def most_lethal_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most lethal segments with at least 5 accidents."""
-    return segments.most_lethal_segments(AccidentData(spark, data_dir).segment_profile)
+    return segments.most_lethal_segments(accident_data(spark, data_dir).segment_profile)
 
 
 def top_roads_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 roads with the highest total severity."""
-    return segments.top_roads_by_load(AccidentData(spark, data_dir).roads)
+    return segments.top_roads_by_load(accident_data(spark, data_dir).roads)
 
 
 def top_roads_by_lethality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8 most lethal roads with at least 1000 accidents."""
-    return segments.top_roads_by_lethality(AccidentData(spark, data_dir).roads)
+    return segments.top_roads_by_lethality(accident_data(spark, data_dir).roads)
 
 
 def road_volume_lethality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road on the volume-versus-lethality plane against the median road."""
-    return segments.road_volume_lethality(AccidentData(spark, data_dir).roads)
+    return segments.road_volume_lethality(accident_data(spark, data_dir).roads)
 
 
 def segment_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested interventions for every profiled segment."""
-    return segments.segment_interventions(AccidentData(spark, data_dir).segment_profile)
+    return segments.segment_interventions(accident_data(spark, data_dir).segment_profile)
 
 
 def priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots and most lethal segments, each with interventions."""
-    return segments.priority_list(AccidentData(spark, data_dir).segment_profile)
+    return segments.priority_list(accident_data(spark, data_dir).segment_profile)
