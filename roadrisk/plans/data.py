@@ -5,6 +5,8 @@ the DataFrame (not the rows) so that one report reuses one plan.  With
 ``stage=True`` the trusted layer is written once to the shared checkpoint folder
 and every later layer starts from those files: later actions do not replay the
 clean-and-deduplicate shuffle, and a lost executor only loses work since then.
+Later reports in the same process reuse the staged files for as long as the
+source table is unchanged (same size, file count and modification time).
 """
 
 from __future__ import annotations
@@ -18,8 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.operators.clean import trusted_layer, typed_reports
 from roadrisk.operators.features import DEFAULT_SPEC, FeatureSpec, build_features, discover_layout_flags
 from roadrisk.operators.segments import road_profile, segment_profile, segment_rollup
-from roadrisk.sources.layers import stage as stage_frame
-from roadrisk.sources.tables import read_batches, read_regions, read_reports
+from roadrisk.sources.layers import exists, fingerprint, stage_path
+from roadrisk.sources.tables import REPORTS, read_batches, read_regions, read_reports, table_path
+
+# Trusted layers already staged in this process, by session, source folder and
+# source fingerprint; a changed or missing input or staged folder means a rebuild.
+_STAGED_TRUSTED: dict[tuple, str] = {}
 
 
 class AccidentData:
@@ -54,8 +60,15 @@ class AccidentData:
 
     @cached_property
     def trusted(self) -> DataFrame:
-        df = trusted_layer(self.raw)
-        return stage_frame(df, "trusted") if self.stage else df
+        """The trusted layer; staged once per unchanged source and reused by later reports."""
+        if not self.stage:
+            return trusted_layer(self.raw)
+        key = (id(self.spark), self.data_dir, fingerprint(self.spark, table_path(self.data_dir, REPORTS)))
+        path = _STAGED_TRUSTED.get(key)
+        if path is None or not exists(self.spark, path):
+            path = stage_path(trusted_layer(self.raw), "trusted")
+            _STAGED_TRUSTED[key] = path
+        return self.spark.read.parquet(path)
 
     @cached_property
     def layout_flags(self) -> list[str]:

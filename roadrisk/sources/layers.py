@@ -41,10 +41,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Materialise ``df`` as Parquet under the checkpoint folder and read it back."""
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
+def stage_path(df: DataFrame, label: str) -> str:
+    """Write ``df`` as Parquet into a new folder under the checkpoint folder; return the folder."""
+    root = checkpoint_root(df.sparkSession)
     path = os.path.join(root, "roadrisk-stage", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Materialise ``df`` as Parquet under the checkpoint folder and read it back."""
+    return df.sparkSession.read.parquet(stage_path(df, label))
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Total size, file count and modification time of a file or folder (None if missing).
+
+    Used to reuse a layer staged from this input only while the input is unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return int(summary.getLength()), int(summary.getFileCount()), int(fs.getFileStatus(p).getModificationTime())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
