@@ -92,7 +92,7 @@ def segment_risk_model(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or run_folder(spark, "segment-risk-model")
     with shared_layers(spark, data_dir):
-        run = risk_plan.SegmentRisk(spark, data_dir)
+        run = risk_plan.segment_risk(spark, data_dir)
         rows = run.comparison
         delivered = [r for r in rows if r["variante"] == risk_plan.R.DELIVERED_VARIANT]
         best = max(delivered, key=lambda r: (r["cv_macro_f1"], -risk_plan.R.ALGORITHMS.index(r["algoritmo"])))
