@@ -1,7 +1,7 @@
 """Exploratory profiles of the trusted and analytics layers.
 
-Each profile is a single aggregation pass where the reference method scanned
-once per category or per flag: several columns are unpivoted into
+Each profile is a single aggregation pass rather than one scan per category or
+per flag: several columns are unpivoted into
 ``(name, value)`` pairs (a narrow fan-out by a fixed column list) and grouped
 once.  Totals are scalar subqueries, never cross joins, and small dimension
 tables are broadcast only behind a row-count check.
