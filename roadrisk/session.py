@@ -32,10 +32,18 @@ def get_session(master: str | None = None, app_name: str = "roadrisk", shuffle_p
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, choosing a local one only when none is configured."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="roadrisk-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    """The session's checkpoint folder, which every executor must be able to reach.
+
+    It comes from ``spark.checkpoint.dir``.  Only a session that runs inside one
+    local process may do without: it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir():
+        return configured or context.getCheckpointDir()
+    if not configured:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="roadrisk-checkpoint-")
+    context.setCheckpointDir(configured)
+    return configured
