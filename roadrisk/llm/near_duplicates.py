@@ -2,13 +2,14 @@
 
 A document is the set of its distinct word shingles.  Documents with equal sets
 form one class and are handled once.  Classes that agree on all rows of at least
-one band of their MinHash signature are candidates; a candidate pair is linked
-only if the similarity of the two full sets reaches the threshold.
-
-Candidates within a band's bucket are not expanded into all pairs.  Every member
-is first compared with the bucket's smallest member.  Then the members that lie
-outside the bucket's largest component so far are compared with all members of
-other components.  Any link that is not tested joins two documents that are
+one band of their MinHash signature are candidates.  A candidate pair whose
+signatures agree well enough is linked if the similarity of the two full sets
+reaches the threshold.
+
+Candidates within a band's bucket are not expanded into all pairs.  Every class
+is first compared with the smallest class that it meets in any bucket.  Then, in
+each bucket, the members outside the largest component so far are compared with
+all members of other components.  Any link that is not tested joins two documents that are
 connected already, so the components are those of all candidate pairs, while
 the work for a bucket of copies stays in proportion to its size.
 """
@@ -20,13 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm.components import connected_components
 from roadrisk.llm.tables import read_table, staged
 from roadrisk.llm.textarrays import mix, text_blocks, word_hashes
 
+# Length of the set bitmap in a sketch, in 64-bit words.
+BITMAP_WORDS = 32
+
 
 @dataclass(frozen=True)
 class MinHashSpec:
@@ -42,6 +46,22 @@ class MinHashSpec:
     rows: int = 6
     seed: int = 11
 
+    @property
+    def words(self) -> int:
+        """64-bit words that hold one bit of every signature row."""
+        return -(-self.bands * self.rows // 64)
+
+    @property
+    def most_mismatches(self) -> int:
+        """Signature rows that may differ in a pair worth verifying.
+
+        Four bits of each row are compared.  The bound lies 5.5 standard deviations
+        beyond what a pair at the threshold shows, so one in ten million such pairs
+        exceeds it.
+        """
+        size, differ = self.bands * self.rows, (1 - self.percent / 100) * 15 / 16
+        return min(size, int(size * differ + 5.5 * (size * differ * (1 - differ)) ** 0.5) + 1)
+
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each row; a shorter text is one shingle, no words are none."""
@@ -54,14 +74,21 @@ def _shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             if b - a >= width:
                 yield np.unique(rolled[a : b - width + 1])
             elif b > a:
-                whole = np.uint64(b - a)
-                for w in words[a:b]:
-                    whole = mix(np.array([whole + w]))[0]
-                yield np.array([whole], np.uint64)
+                whole = np.full(1, b - a, np.uint64)
+                for k in range(a, b):
+                    whole = mix(whole + words[k : k + 1])
+                yield whole
             else:
                 yield np.zeros(0, np.uint64)
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """An Arrow list column with one entry per array."""
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int32)
+    flat = np.concatenate(rows) if rows else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
+
+
 def _signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """Minimum of every universal hash ``factor * x + shift`` over the set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -73,8 +100,12 @@ def _signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) ->
 
 
 def shingle_profiles(docs: DataFrame, spec: MinHashSpec) -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands)``: size, 128-bit identity and band keys of each set."""
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
+    """``(doc_id, n_shingles, set_a, set_b, bands, sketch)`` of each document's set.
+
+    These are its size, 128-bit identity, band keys, and a sketch for comparing
+    candidates: the size, four bits of every signature row, and a bitmap of the set.
+    """
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch array<bigint>"
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(spec.seed)
@@ -83,27 +114,33 @@ def shingle_profiles(docs: DataFrame, spec: MinHashSpec) -> DataFrame:
         shifts = rng.integers(0, 1 << 32, size, dtype=np.uint32)
         tags = np.arange(1, spec.bands + 1, dtype=np.uint64)
         for batch in batches:
-            counts, sums, others, keys = [], [], [], []
+            counts, sums, others, keys, sketches = [], [], [], [], []
             for shingles in _shingle_sets(batch.column(1), spec.shingle_words):
                 counts.append(len(shingles))
                 sums.append(shingles.sum(dtype=np.uint64))
                 others.append(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                 band = tags
-                rows = _signature(shingles, factors, shifts).astype(np.uint64).reshape(spec.bands, spec.rows)
+                lowest = _signature(shingles, factors, shifts)
+                planes = np.zeros((4, spec.words * 64), np.uint8)
+                planes[:, :size] = (lowest >> np.arange(4, dtype=np.uint32)[:, None]) & np.uint32(1)
+                bitmap = np.zeros(BITMAP_WORDS * 64, np.uint8)
+                bitmap[shingles % np.uint64(len(bitmap))] = 1
+                packed = [np.packbits(x, axis=-1).view(np.int64).ravel() for x in (planes, bitmap)]
+                sketches.append(np.concatenate([[len(shingles)], *packed]).astype(np.int64))
+                rows = lowest.astype(np.uint64).reshape(spec.bands, spec.rows)
                 for k in range(spec.rows):
                     band = mix(band + rows[:, k])
                 keys.append(band)
-            flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-            bounds = np.arange(len(keys) + 1, dtype=np.int32) * spec.bands
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(counts, pa.int64()),
                     pa.array(np.array(sums, np.uint64).view(np.int64)),
                     pa.array(np.array(others, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
+                    _lists([x.view(np.int64) for x in keys]),
+                    _lists(sketches),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
             )
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(profile, schema)
@@ -114,21 +151,37 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_shingle_sets(batch.column(1), width))
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            flat = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], names=["id", "shingles"]
-            )
+            found = [x.view(np.int64) for x in _shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], names=["id", "shingles"])
 
-    chosen = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(wanted, "id", "left_semi")
+    # The wanted ids grow with the corpus, so they are never broadcast.
+    chosen = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(wanted.hint("merge"), "id", "left_semi")
     return chosen.mapInArrow(sets, "id bigint, shingles array<bigint>")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, spec: MinHashSpec) -> DataFrame:
+def _worth_verifying(a: str, b: str, spec: MinHashSpec) -> Column:
+    """Whether two sketches leave it open that the sets are similar enough.
+
+    The signatures must agree well enough.  And every bit in which the bitmaps
+    differ stands for at least one shingle that only one set has, of which a
+    similar pair has few; this second test never rejects a similar pair.
+    """
+    differing = F.lit(0)
+    for w in range(1, spec.words + 1):
+        rows = F.col(a)[w].bitwiseXOR(F.col(b)[w])
+        for plane in range(1, 4):
+            at = plane * spec.words + w
+            rows = rows.bitwiseOR(F.col(a)[at].bitwiseXOR(F.col(b)[at]))
+        differing = differing + F.bit_count(rows)
+    unshared = F.lit(0)
+    for at in range(4 * spec.words + 1, 4 * spec.words + 1 + BITMAP_WORDS):
+        unshared = unshared + F.bit_count(F.col(a)[at].bitwiseXOR(F.col(b)[at]))
+    most = (F.col(a)[0] + F.col(b)[0]) * (100 - spec.percent)
+    return (differing <= spec.most_mismatches) & (unshared * (100 + spec.percent) <= most)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, spec: MinHashSpec) -> DataFrame:
     """The pairs ``(u, v)`` whose full sets are similar enough."""
-    wanted = pairs.select(F.col("u").alias("id")).union(pairs.select(F.col("v").alias("id"))).distinct()
-    sets = staged(_full_sets(docs, wanted, spec.shingle_words), "shingle-sets")
     left = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
@@ -136,12 +189,19 @@ def _verified(docs: DataFrame, pairs: DataFrame, spec: MinHashSpec) -> DataFrame
     return pairs.join(right, "v").join(left, "u").where(100 * common >= spec.percent * union).select("u", "v")
 
 
-def _outsider_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Candidate pairs between components that still meet in a bucket.
+def _star_pairs(members: DataFrame, sketches: DataFrame, spec: MinHashSpec) -> DataFrame:
+    """Every class with the smallest class that it meets in a bucket, where their signatures agree."""
+    pairs = members.where("id <> pivot").groupBy(F.col("id").alias("u")).agg(F.min("pivot").alias("v"))
+    return (
+        pairs.join(sketches.select(F.col("id").alias("u"), F.col("sketch").alias("a")), "u")
+        .join(sketches.select(F.col("id").alias("v"), F.col("sketch").alias("b")), "v")
+        .where(_worth_verifying("a", "b", spec))
+        .select("u", "v")
+    )
+
 
-    ``members`` holds ``(band, id)`` of buckets with at least three classes.
-    """
-    found = connected_components(links)
+def _outsider_pairs(members: DataFrame, sketches: DataFrame, found: DataFrame, spec: MinHashSpec) -> DataFrame:
+    """Pairs between the components ``found`` that still meet in a bucket, where their signatures agree."""
     placed = members.join(found.select(F.col("node").alias("id"), "component"), "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component")
     )
@@ -152,11 +212,14 @@ def _outsider_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
         .where("parts > 1")
         .select("band", F.col("top.component").alias("main"))
     )
-    open_buckets = staged(placed.join(largest, "band"), "open-buckets")
-    outside = open_buckets.where("component <> main").select("band", F.col("id").alias("u"), F.col("component").alias("c"))
+    inside = staged(placed.join(largest, "band").join(sketches, "id"), "open-buckets")
+    outside = inside.where("component <> main").select(
+        "band", F.col("id").alias("u"), F.col("component").alias("c"), F.col("sketch").alias("a")
+    )
+    apart = (F.col("component") != F.col("c")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("u")))
+    alike = _worth_verifying("a", "sketch", spec)
     return (
-        open_buckets.join(outside, "band")
-        .where((F.col("component") != F.col("c")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("u"))))
+        inside.join(outside.withColumnRenamed("band", "b"), (F.col("band") == F.col("b")) & apart & alike)
         .select(F.greatest("u", "id").alias("u"), F.least("u", "id").alias("v"))
         .distinct()
     )
@@ -174,22 +237,22 @@ def near_duplicate_groups(docs: DataFrame, spec: MinHashSpec = MinHashSpec()) ->
     classes = staged(
         profiles.where("n_shingles > 0")
         .groupBy("n_shingles", "set_a", "set_b")
-        .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-        .select("n_shingles", "set_a", "set_b", F.col("first.doc_id").alias("id"), F.col("first.bands").alias("bands")),
+        .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
+        .select("n_shingles", "set_a", "set_b", F.col("first.doc_id").alias("id"), "first.bands", "first.sketch"),
         "minhash-classes",
     )
+    sketches = classes.select("id", "sketch")
     entries = classes.select("id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     members = staged(entries.join(buckets, "band"), "minhash-buckets")
-    stars = staged(
-        members.where("id <> pivot").select(F.col("id").alias("u"), F.col("pivot").alias("v")).distinct(), "minhash-pairs"
-    )
-    links = staged(_verified(docs, stars, spec), "minhash-links")
-    others = _outsider_pairs(members.where("size > 2").select("band", "id"), links)
-    others = staged(others.join(stars, ["u", "v"], "left_anti"), "minhash-pairs")
-    if not others.isEmpty():
-        links = links.union(_verified(docs, others, spec))
+    sets = staged(_full_sets(docs, members.select("id").distinct(), spec.shingle_words), "shingle-sets")
+    stars = staged(_star_pairs(members, sketches, spec), "minhash-pairs")
+    links = staged(_verified(stars, sets, spec), "minhash-links")
     found = connected_components(links)
+    others = _outsider_pairs(members.select("band", "id"), sketches, found, spec)
+    more = staged(_verified(others.join(stars, ["u", "v"], "left_anti"), sets, spec), "minhash-links")
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
     roots = staged(
         classes.join(found, F.col("id") == F.col("node"), "left").select(
             "n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("root")
