@@ -7,8 +7,8 @@ training word is predicted from the counts without itself.
 
 Counts over all texts are too many for one machine, and words repeat in most texts.
 Texts are therefore packed into blocks, in which words are numbers.  Each block sends
-its distinct n-grams with their counts to be summed, and gets back only those counts
-that other blocks changed.
+its distinct n-grams with their counts to be summed, and gets back how
+often the other blocks have them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from roadrisk.llm.textarrays import mix, text_blocks, word_hashes
 
 # Hash of the end of a text, which is also what stands before its first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
+# Length of a word pair's key.
+PAIR_BITS = 56
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -37,35 +39,67 @@ class InterpolationSpec:
     Contexts are grouped by the power of two of their frequency.
     """
 
-    block_bytes: int = 8_000_000
+    block_bytes: int = 12_000_000
     smoothing: float = 0.1
     rounds: int = 60
     steps_per_factor: int = 4
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An unsigned array as compressed bytes: all lowest bytes first, then the next, so that small numbers shrink."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The array behind :func:`_packed`."""
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], size * width, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys by their gaps."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _pairs(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Key of each word together with the word before it; ``firsts`` marks the first words of texts."""
     before = np.roll(words, 1)
     before[firsts] = END
-    return mix(before * _PAIR + words)
+    return mix(before * _PAIR + words) >> np.uint64(64 - PAIR_BITS)
 
 
 def pack_texts(docs: DataFrame, spec: InterpolationSpec) -> DataFrame:
-    """``(block, ids, training, sizes, words, places)``, one row per block of texts.
+    """``(block, ids, training, sizes, words, uses, places)``, one row per block of texts.
 
-    ``words`` holds the distinct word hashes of the block and ``places`` the text as
-    numbers of these words, each text closed by the end mark.  A block is named after its first document.
+    ``words`` holds the distinct word hashes of the block, ``uses`` how often each occurs, and
+    ``places`` the texts as ranks of their words by frequency, each text closed by the end
+    mark.  A block is named after its first document.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, training, sizes, parts, held = [], [], [], [], 0
 
         def packed() -> pa.RecordBatch:
-            words, places = np.unique(np.concatenate(parts), return_inverse=True)
-            columns = [np.array(ids, np.int64), np.array(training, bool), np.array(sizes, np.int64), words, places.astype(np.int32)]
+            words, places, uses = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+            ranks = np.empty(len(words), np.uint32)
+            ranks[np.argsort(-uses, kind="stable")] = np.arange(len(words))
+            columns = [
+                np.array(ids, np.int64).tobytes(),
+                np.array(training, bool).tobytes(),
+                np.array(sizes, np.int64).tobytes(),
+                _packed_keys(words),
+                _packed(uses.astype(np.uint32)),
+                _packed(ranks[places]),
+            ]
             return pa.RecordBatch.from_arrays(
-                [pa.array([ids[0]], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in columns]],
-                names=["block", "ids", "training", "sizes", "words", "places"],
+                [pa.array([ids[0]], pa.int64()), *[pa.array([c], pa.binary()) for c in columns]],
+                names=["block", "ids", "training", "sizes", "words", "uses", "places"],
             )
 
         for batch in batches:
@@ -83,7 +117,7 @@ def pack_texts(docs: DataFrame, spec: InterpolationSpec) -> DataFrame:
         if ids:
             yield packed()
 
-    schema = "block bigint, ids binary, training binary, sizes binary, words binary, places binary"
+    schema = "block bigint, ids binary, training binary, sizes binary, words binary, uses binary, places binary"
     return docs.select("doc_id", "training", "text").mapInArrow(pack, schema)
 
 
@@ -101,106 +135,111 @@ class _Block:
     pair_places: np.ndarray
 
     @classmethod
-    def read(cls, ids: bytes, training: bytes, sizes: bytes, words: bytes, places: bytes) -> _Block:
-        length = np.frombuffer(sizes, np.int64)
-        learns = np.frombuffer(training, bool)
-        distinct, at = np.frombuffer(words, np.uint64), np.frombuffer(places, np.int32)
+    def read(cls, row: tuple) -> _Block:
+        length, learns = np.frombuffer(row.sizes, np.int64), np.frombuffer(row.training, bool)
+        distinct, uses = _unpacked_keys(row.words), _unpacked(row.uses, np.uint32).astype(np.int64)
+        at = np.argsort(-uses, kind="stable")[_unpacked(row.places, np.uint32)]
         firsts = np.concatenate([[0], np.cumsum(length)[:-1]])
         pairs, pair_at = np.unique(_pairs(distinct[at], firsts), return_inverse=True)
-        return cls(np.frombuffer(ids, np.int64), learns, firsts, at, np.repeat(learns, length), distinct, pairs, pair_at)
+        return cls(np.frombuffer(row.ids, np.int64), learns, firsts, at, np.repeat(learns, length), distinct, pairs, pair_at)
 
-    def keys(self) -> np.ndarray:
-        """All n-gram keys of the block: words, whose lowest bit is set, then pairs."""
-        return np.concatenate([self.words | np.uint64(1), self.pairs & ~np.uint64(1)])
+    def word_counts(self) -> np.ndarray:
+        """How often each word occurs in the block's training texts."""
+        return np.bincount(self.places[self.learns], minlength=len(self.words)).astype(np.int64)
 
-    def counts(self) -> np.ndarray:
-        """How often each key occurs in the block's training texts."""
-        return np.concatenate(
-            [
-                np.bincount(self.places[self.learns], minlength=len(self.words)),
-                np.bincount(self.pair_places[self.learns], minlength=len(self.pairs)),
-            ]
-        ).astype(np.int64)
+    def pair_counts(self) -> np.ndarray:
+        """How often each word pair occurs in the block's training texts."""
+        return np.bincount(self.pair_places[self.learns], minlength=len(self.pairs)).astype(np.int64)
+
+
+def _range_cuts(keys: np.ndarray, bits: int, ranges: int) -> np.ndarray:
+    """Where each of the equal key ranges starts among ascending keys of a length in bits (plus the total)."""
+    bounds = np.array([(k << bits) // ranges for k in range(1, ranges)], np.uint64)
+    return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
 
 
 def _shares(blocks: DataFrame, ranges: int) -> DataFrame:
-    """``(range, block, keys, counts)``: each block's sorted n-gram keys and counts, cut into equal key ranges."""
+    """``(pair, range, block, keys, counts)``: each block's words and word pairs with counts, cut into equal key ranges."""
 
     def share(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
         for frame in frames:
             for row in frame.itertuples(index=False):
-                block = _Block.read(row.ids, row.training, row.sizes, row.words, row.places)
-                keys, counts = block.keys(), block.counts()
-                order = np.argsort(keys)
-                keys, counts = keys[order], counts[order]
-                cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
-                some = np.flatnonzero(np.diff(cuts))
-                yield pd.DataFrame(
-                    {
-                        "range": some,
-                        "block": row.block,
-                        "keys": [keys[cuts[k] : cuts[k + 1]].tobytes() for k in some],
-                        "counts": [counts[cuts[k] : cuts[k + 1]].astype(np.uint32).tobytes() for k in some],
-                    }
-                )
-
-    return blocks.mapInPandas(share, "range int, block bigint, keys binary, counts binary")
+                block = _Block.read(row)
+                found = (False, 64, block.words, block.word_counts()), (True, PAIR_BITS, block.pairs, block.pair_counts())
+                for pair, bits, keys, counts in found:
+                    cuts = _range_cuts(keys, bits, ranges)
+                    some = np.flatnonzero(np.diff(cuts))
+                    yield pd.DataFrame(
+                        {
+                            "pair": pair,
+                            "range": some,
+                            "block": row.block,
+                            "keys": [_packed_keys(keys[cuts[k] : cuts[k + 1]]) for k in some],
+                            "counts": [_packed(counts[cuts[k] : cuts[k + 1]].astype(np.uint32)) for k in some],
+                        }
+                    )
+
+    return blocks.mapInPandas(share, "pair boolean, range int, block bigint, keys binary, counts binary")
 
 
 def _totals(shares: DataFrame) -> DataFrame:
-    """``(block, keys, totals)``: for each block the corpus counts that differ from its own.
+    """``(block, pair, range, elsewhere, owned)``: how often other blocks have each key of a block's range.
 
-    The first training block of a word owns it; a negative total tells the others, so
-    that counting owned words gives the size of the vocabulary.
+    The counts stand in the order of the keys, which the block still has.  ``owned`` counts 
+    the range's distinct keys once, at one of its blocks.
     """
 
     def total(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("block", ignore_index=True)
-        keys = [np.frombuffer(k, np.uint64) for k in frame["keys"]]
-        own = np.concatenate([np.frombuffer(c, np.uint32) for c in frame["counts"]]).astype(np.int64)
+        keys = [_unpacked_keys(k) for k in frame["keys"]]
+        own = np.concatenate([_unpacked(c, np.uint32) for c in frame["counts"]]).astype(np.int64)
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(place, own, minlength=len(distinct)).astype(np.int64)
-        counted = np.flatnonzero(own)
-        owner = np.full(len(distinct), -1)
-        owner[place[counted][::-1]] = counted[::-1]
-        owned = owner[place] == np.arange(len(place))
-        totals = np.where(owned, sums[place], -sums[place])
-        changed = totals != own
+        elsewhere = (sums[place] - own).astype(np.uint32)
         ends = np.cumsum([len(k) for k in keys])
         out = []
-        for block, a, b in zip(frame["block"], np.r_[0, ends[:-1]], ends):
-            at = np.flatnonzero(changed[a:b]) + a
-            out.append((block, distinct[place[at]].tobytes(), totals[at].tobytes()))
-        return pd.DataFrame(out, columns=["block", "keys", "totals"])
+        for i, (block, pair, part, a, b) in enumerate(zip(frame["block"], frame["pair"], frame["range"], np.r_[0, ends[:-1]], ends)):
+            out.append((block, pair, part, _packed(elsewhere[a:b]), int((sums > 0).sum()) if i == 0 else 0))
+        return pd.DataFrame(out, columns=["block", "pair", "range", "elsewhere", "owned"])
+
+    schema = "block bigint, pair boolean, range int, elsewhere binary, owned bigint"
+    return shares.groupBy("pair", "range").applyInPandas(total, schema)
 
-    return shares.groupBy("range").applyInPandas(total, "block bigint, keys binary, totals binary")
 
+def _counted(blocks: DataFrame, totals: DataFrame, ranges: int) -> DataFrame:
+    """``(ids, sizes, training, counts, pair_counts, vocabulary)``, one row per block.
 
-def _counted(blocks: DataFrame, totals: DataFrame) -> DataFrame:
-    """``(doc_id, training, owned, counts, pair_counts)``: corpus counts of each text's words and word pairs, in order."""
+    The counts are those of the whole corpus for every word, and word pair, of the texts in order.
+    """
 
     def look_up(_: tuple, block_rows: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
         out = []
         for row in block_rows.itertuples(index=False):
-            block = _Block.read(row.ids, row.training, row.sizes, row.words, row.places)
-            keys, counts = block.keys(), block.counts()
-            order = np.argsort(keys)
-            changed = np.concatenate([np.frombuffer(k, np.uint64) for k in changes["keys"]] or [np.zeros(0, np.uint64)])
-            news = np.concatenate([np.frombuffer(t, np.int64) for t in changes["totals"]] or [np.zeros(0, np.int64)])
-            counts[order[np.searchsorted(keys[order], changed)]] = news
-            owned = int((counts[: len(block.words)] > 0).sum())
-            counts = np.abs(counts).astype(np.uint32)
-            words, pairs = counts[: len(block.words)][block.places], counts[len(block.words) :][block.pair_places]
-            ends = np.r_[block.firsts[1:], len(words)]
-            for i, (doc_id, a, b) in enumerate(zip(block.ids, block.firsts, ends)):
-                out.append((doc_id, block.training[i], owned if i == 0 else 0, words[a:b].tobytes(), pairs[a:b].tobytes()))
-        return pd.DataFrame(out, columns=["doc_id", "training", "owned", "counts", "pair_counts"])
-
-    schema = "doc_id bigint, training boolean, owned bigint, counts binary, pair_counts binary"
+            block = _Block.read(row)
+            words, pairs = block.word_counts(), block.pair_counts()
+            cuts = _range_cuts(block.words, 64, ranges), _range_cuts(block.pairs, PAIR_BITS, ranges)
+            for change in changes.itertuples(index=False):
+                first, end = cuts[int(change.pair)][change.range : change.range + 2]
+                (pairs if change.pair else words)[first:end] += _unpacked(change.elsewhere, np.uint32)
+            owned = int(changes["owned"][~changes["pair"].astype(bool)].sum())
+            counts = [_packed(x.astype(np.uint32)) for x in (words[block.places], pairs[block.pair_places])]
+            out.append((row.ids, row.sizes, row.training, *counts, owned))
+        return pd.DataFrame(out, columns=["ids", "sizes", "training", "counts", "pair_counts", "vocabulary"])
+
+    schema = "ids binary, sizes binary, training binary, counts binary, pair_counts binary, vocabulary bigint"
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(look_up, schema)
 
 
+def _texts(frame: pd.DataFrame) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    """Id, training flag, word counts and pair counts of every text in rows of :func:`_counted`."""
+    for row in frame.itertuples(index=False):
+        ends = np.cumsum(np.frombuffer(row.sizes, np.int64))
+        words, pairs = _unpacked(row.counts, np.uint32), _unpacked(row.pair_counts, np.uint32)
+        ids, training = np.frombuffer(row.ids, np.int64).tolist(), np.frombuffer(row.training, bool).tolist()
+        for doc_id, learns, a, b in zip(ids, training, np.r_[0, ends[:-1]], ends):
+            yield doc_id, learns, words[a:b], pairs[a:b]
+
+
 @dataclass(frozen=True)
 class Interpolation:
     """Corpus size, vocabulary size, count of texts, and the weights (pair, word, even) per context group."""
@@ -238,9 +277,11 @@ def _deleted_histogram(counted: DataFrame, model: Interpolation, spec: Interpola
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            keys = []
-            for words, pairs in zip(frame["counts"], frame["pair_counts"]):
-                group, parts = model.estimates(np.frombuffer(words, np.uint32), np.frombuffer(pairs, np.uint32), 1)
+            keys = [np.zeros(0, np.int64)]
+            for _, learns, words, pairs in _texts(frame):
+                if not learns:
+                    continue
+                group, parts = model.estimates(words, pairs, 1)
                 with np.errstate(divide="ignore"):
                     steps = np.round(np.log2(parts[:, :2] / parts[:, 2:]) * spec.steps_per_factor)
                 steps = np.maximum(steps, -400).astype(np.int64) + 400
@@ -248,7 +289,7 @@ def _deleted_histogram(counted: DataFrame, model: Interpolation, spec: Interpola
             found, n = np.unique(np.concatenate(keys), return_counts=True)
             yield pd.DataFrame({"key": found, "n": n})
 
-    counts = counted.where("training").select("counts", "pair_counts").mapInPandas(count, "key bigint, n bigint")
+    counts = counted.mapInPandas(count, "key bigint, n bigint")
     return counts.groupBy("key").agg(F.sum("n").alias("n")).toPandas()
 
 
@@ -269,6 +310,19 @@ def _mixture_weights(histogram: pd.DataFrame, spec: InterpolationSpec) -> np.nda
     return weights
 
 
+def _corpus_size(counted: DataFrame) -> tuple[int, int, int]:
+    """Number of training words, of training texts and of distinct training words."""
+
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            learns = [np.frombuffer(t, bool) for t in frame["training"]]
+            words = [np.frombuffer(n, np.int64)[t].sum() for n, t in zip(frame["sizes"], learns)]
+            yield pd.DataFrame({"words": words, "texts": [t.sum() for t in learns], "vocabulary": frame["vocabulary"]})
+
+    sums = counted.select("sizes", "training", "vocabulary").mapInPandas(add, "words bigint, texts bigint, vocabulary bigint")
+    return tuple(int(x or 0) for x in sums.agg(F.sum("words"), F.sum("texts"), F.sum("vocabulary")).first())
+
+
 def score_texts(docs: DataFrame, spec: InterpolationSpec = InterpolationSpec()) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``, one row per text.
 
@@ -279,12 +333,8 @@ def score_texts(docs: DataFrame, spec: InterpolationSpec = InterpolationSpec())
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     blocks = staged(pack_texts(docs, spec), "packed-texts")
-    counted = staged(_counted(blocks, _totals(_shares(blocks, ranges))), "text-counts")
-    size = F.octet_length("counts") / 4
-    row = counted.agg(
-        F.sum(F.when(F.col("training"), size)), F.sum("owned"), F.sum(F.col("training").cast("int"))
-    ).first()
-    tokens, vocabulary, texts = (int(x or 0) for x in row)
+    counted = staged(_counted(blocks, _totals(_shares(blocks, ranges)), ranges), "text-counts")
+    tokens, texts, vocabulary = _corpus_size(counted)
     model = Interpolation(tokens, vocabulary, texts, np.zeros((65, 3)))
     weights = _mixture_weights(_deleted_histogram(counted, model, spec), spec) if tokens else np.tile([0.0, 0.0, 1.0], (65, 1))
     model = Interpolation(tokens, vocabulary, texts, weights)
@@ -293,14 +343,13 @@ def score_texts(docs: DataFrame, spec: InterpolationSpec = InterpolationSpec())
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for doc_id, words, pairs in zip(frame["doc_id"], frame["counts"], frame["pair_counts"]):
-                words, pairs = np.frombuffer(words, np.uint32), np.frombuffer(pairs, np.uint32)
+            for doc_id, _, words, pairs in _texts(frame):
                 smoothed = np.log10(words + spec.smoothing).sum() - len(words) * base
                 out.append((doc_id, len(words), int((words > 0).sum()), tokens, float(smoothed), model.log_chance(words, pairs)))
             yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return counted.select("doc_id", "counts", "pair_counts").mapInPandas(score, schema)
+    return counted.mapInPandas(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
