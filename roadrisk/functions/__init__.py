@@ -9,11 +9,9 @@ from roadrisk.functions.parse import (
     parse_time,
 )
 from roadrisk.functions.measures import (
-    cut,
     label_order,
     mean2,
     pct_true,
-    share_pct,
 )
 
 __all__ = [
@@ -25,9 +23,7 @@ __all__ = [
     "parse_decimal",
     "parse_id",
     "parse_time",
-    "cut",
     "label_order",
     "mean2",
     "pct_true",
-    "share_pct",
 ]

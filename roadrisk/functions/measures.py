@@ -15,23 +15,9 @@ def mean2(c: Column | str, digits: int = 2) -> Column:
 
 def pct_true(flag: Column | str, digits: int = 2) -> Column:
     """100 times the share of true among non-null values of a boolean column."""
-    col = F.col(flag) if isinstance(flag, str) else flag
-    return F.round(F.avg(col.cast("int")) * 100.0, digits)
-
-
-def share_pct(cond: Column, digits: int = 2) -> Column:
-    """100 times the share of all rows where ``cond`` holds (null counts as not)."""
-    return F.round(F.avg(F.when(cond, 1.0).otherwise(0.0)) * 100.0, digits)
-
-
-def cut(c: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
-    """Ordinal bins with inclusive upper edges; values above the last edge and nulls take the last label."""
-    if len(labels) != len(edges) + 1:
-        raise ValueError("cut needs exactly one more label than edges")
-    expr = None
-    for edge, label in zip(edges, labels):
-        expr = F.when(c <= edge, label) if expr is None else expr.when(c <= edge, label)
-    return expr.otherwise(labels[-1])
+    col = F.col(f"`{flag}`") if isinstance(flag, str) else flag
+    # One division of whole numbers: a rounded mean times 100 would miss exact halves.
+    return F.round(F.try_divide(F.sum(col.cast("int")) * 100.0, F.count(col)), digits)
 
 
 def label_order(c: Column, labels: Sequence[str], other: int = 99) -> Column:

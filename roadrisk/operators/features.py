@@ -77,11 +77,9 @@ def add_calendar(df: DataFrame) -> DataFrame:
 
 
 def severity_index_sql(spec: FeatureSpec = DEFAULT_SPEC) -> str:
-    """Weighted victim index; null when any part is null."""
-    return (
-        f"CAST(mortos * {spec.weight_deaths} + feridos_graves * {spec.weight_serious} "
-        f"+ feridos_leves * {spec.weight_light} AS INT)"
-    )
+    """Weighted victim index; null when any part is null or the sum is beyond any real accident."""
+    parts = [("mortos", spec.weight_deaths), ("feridos_graves", spec.weight_serious), ("feridos_leves", spec.weight_light)]
+    return f"TRY_CAST({' + '.join(f'CAST({name} AS BIGINT) * {weight}' for name, weight in parts)} AS INT)"
 
 
 def cut_sql(expr: str, edges, labels) -> str:
@@ -106,7 +104,7 @@ def add_severity(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
 
 def add_segment(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Kilometre bin and segment key ``uf_br_bin`` (null when a part is null)."""
-    df = df.withColumn("km_faixa", F.expr(f"CAST(floor(km / {spec.km_bin}) * {spec.km_bin} AS INT)"))
+    df = df.withColumn("km_faixa", F.expr(f"TRY_CAST(floor(km / {spec.km_bin}) * {spec.km_bin} AS INT)"))
     return df.withColumn("trecho", F.expr("concat(uf, '_', br, '_', CAST(km_faixa AS STRING))"))
 
 
@@ -154,7 +152,7 @@ def add_layout_flags(df: DataFrame, flags: list[str], spec: FeatureSpec = DEFAUL
     """One boolean per flag: the row holds a token whose slug is that flag's."""
     tokens = _tokens_sql(q(spec.layout_column), spec.layout_separator)
     df = df.withColumn("_layout_slugs", F.expr(f"transform({tokens}, x -> {slug_sql('x')})"))
-    df = df.withColumns({f: F.expr(f"array_contains(_layout_slugs, '{f[len('tem_'):]}')") for f in flags})
+    df = df.withColumns({f: F.array_contains("_layout_slugs", F.lit(f[len("tem_") :])) for f in flags})
     return df.drop("_layout_slugs")
 
 
@@ -210,7 +208,7 @@ def build_features(
     df = group_rare_causes(df, spec)
     base = [c for c in trusted.columns]
     feature_cols = FEATURE_COLUMNS
-    df = df.select(*base, *feature_cols, *flags, "causa_acidente_agrupada")
+    df = df.select(*base, *feature_cols, *[q(f) for f in flags], "causa_acidente_agrupada")
     meta = {
         "weights": {"mortos": spec.weight_deaths, "feridos_graves": spec.weight_serious, "feridos_leves": spec.weight_light},
         "class_edges": list(spec.class_edges),
@@ -219,8 +217,3 @@ def build_features(
         "rare_threshold": spec.rare_threshold,
     }
     return df, meta
-
-
-def analytics_columns(flags: list[str]) -> list[str]:
-    """Full column list of the analytics layer for a given flag set."""
-    return TRUSTED_COLUMNS + FEATURE_COLUMNS + flags + ["causa_acidente_agrupada"]

@@ -167,7 +167,7 @@ def cause_top_by_frequency(analytics: DataFrame, k: int = 20) -> DataFrame:
 
 def layout_token_severity(analytics: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Per layout flag with a true row: frequency, share of rows, mean index, fatal share (one pass)."""
-    present = F.filter(F.array(*[F.when(F.col(f), F.lit(f)) for f in flags]), lambda x: x.isNotNull())
+    present = F.filter(F.array(*[F.when(F.col(f"`{f}`"), F.lit(f)) for f in flags]), lambda x: x.isNotNull())
     exploded = analytics.select(F.explode(present).alias("flag"), "indice_gravidade", "fatal")
     total = row_count(analytics)
     return exploded.groupBy("flag").agg(

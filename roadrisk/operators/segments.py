@@ -59,7 +59,7 @@ def segment_profile(analytics: DataFrame) -> DataFrame:
         F.sum("indice_gravidade").cast("bigint").alias("ig_total"),
         pct_true("fatal", 0).alias("pct_fatal"),
         pct_true("periodo_noturno", 0).alias("pct_not"),
-        F.round(F.avg((F.col("uso_solo") == "Sim").cast("int")) * 100.0, 0).alias("pct_urb"),
+        pct_true(F.col("uso_solo") == "Sim", 0).alias("pct_urb"),
         _flag_pct(seg, "tem_curva", 0).alias("curva"),
         _flag_pct(seg, "tem_declive", 0).alias("decl"),
     )
@@ -86,8 +86,8 @@ def road_profile(analytics: DataFrame) -> DataFrame:
         F.sum("indice_gravidade").cast("bigint").alias("ig_total"),
         pct_true("fatal", 1).alias("pct_fatal"),
         pct_true("periodo_noturno", 0).alias("pct_noturno"),
-        F.round(F.avg((F.col("tipo_pista") == "Simples").cast("int")) * 100.0, 0).alias("pct_simples"),
-        F.round(F.avg((F.col("uso_solo") == "Sim").cast("int")) * 100.0, 0).alias("pct_urbano"),
+        pct_true(F.col("tipo_pista") == "Simples", 0).alias("pct_simples"),
+        pct_true(F.col("uso_solo") == "Sim", 0).alias("pct_urbano"),
     )
     w = Window.orderBy(F.col("ig_total").desc_nulls_last(), F.col("br").asc_nulls_first())
     return prof.withColumn("posicao", F.row_number().over(w).cast("int"))
