@@ -10,6 +10,7 @@ tables are broadcast only behind a row-count check.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -360,3 +361,41 @@ def layer_structure(layers: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> D
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def road_cause_mix(analytics: DataFrame) -> DataFrame:
+    """Grouped causes of each road with their share and place, the dominant one first."""
+    cause = "causa_acidente_agrupada"
+    counts = analytics.groupBy("br", cause).agg(F.count(F.lit(1)).alias("acidentes"))
+    road = Window.partitionBy("br")
+    return counts.select(
+        "br",
+        cause,
+        "acidentes",
+        (F.col("acidentes") * 100.0 / F.sum("acidentes").over(road)).alias("pct_acidentes"),
+        F.row_number().over(road.orderBy(F.col("acidentes").desc(), F.col(cause).asc_nulls_first())).cast("int").alias("posicao"),
+    )
+
+
+def fatal_combinations(analytics: DataFrame, conditions: Sequence[str] = ANALYTICS_CONDITIONS, min_rows: int = 200) -> DataFrame:
+    """Fatal share of every combination of two or three conditions that enough accidents share.
+
+    Accidents are first counted per combination of all conditions, so the grouping
+    sets run over that small table.  Conditions outside a combination are null.
+    """
+    fatal = [F.count(F.lit(1)).alias("n"), F.count_if("fatal").alias("deadly"), F.count("fatal").alias("known")]
+    whole = analytics.groupBy(*conditions).agg(*fatal)
+    sets = [[F.col(c) for c in some] for size in (2, 3) for some in combinations(conditions, size)]
+    grouped = whole.groupingSets(sets, *[F.col(c) for c in conditions]).agg(
+        F.sum("n").alias("acidentes"), F.sum("deadly").alias("fatais"), F.sum("known").alias("known")
+    )
+    overall = analytics.agg(F.try_divide(F.count_if("fatal") * 100.0, F.count("fatal"))).scalar()
+    share = F.try_divide(F.col("fatais") * 100.0, F.col("known"))
+    return grouped.where(F.col("acidentes") >= min_rows).select(
+        *conditions,
+        sum((F.col(c).isNotNull().cast("int") for c in conditions), F.lit(0)).alias("condicoes"),
+        "acidentes",
+        "fatais",
+        share.alias("pct_fatal"),
+        F.try_divide(share, overall).alias("razao"),
+    )

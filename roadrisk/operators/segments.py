@@ -7,11 +7,12 @@ each input partition before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.measures import mean2, pct_true
-from roadrisk.operators.ordered import linear_quantiles, top_k
+from roadrisk.operators.ordered import linear_quantiles, running_totals, top_k
+from roadrisk.schema import NOT_INFORMED
 
 SEGMENT_KEY = ["trecho", "uf", "br", "km_faixa"]
 
@@ -78,8 +79,6 @@ def road_profile(analytics: DataFrame) -> DataFrame:
     The ranking window runs over the aggregated road table, one row per road,
     whose size is bounded by the road network rather than by the data volume.
     """
-    from pyspark.sql import Window
-
     prof = analytics.groupBy("br").agg(
         F.count(F.lit(1)).alias("acidentes"),
         F.sum("mortos").cast("bigint").alias("mortos"),
@@ -217,3 +216,74 @@ def priority_list(profile: DataFrame, k_hot: int = 15, k_lethal: int = 15, min_a
     return hot.select(*cols).withColumn("tipo", F.lit("hotspot")).unionByName(
         lethal.select(*cols).withColumn("tipo", F.lit("letal")), allowMissingColumns=True
     )
+
+
+def segment_trend(analytics: DataFrame) -> DataFrame:
+    """Accidents, deaths and total severity of each segment against the year before.
+
+    A segment has a row for every year whose predecessor is in the data, if it has
+    accidents in either; nulls and a year without accidents count as 0.
+    """
+    seg = analytics.where(F.col("trecho").isNotNull())
+    years = seg.agg(F.collect_set("ano_arquivo")).scalar()
+    per_year = seg.groupBy(*SEGMENT_KEY, "ano_arquivo").agg(
+        F.count(F.lit(1)).alias("acidentes"), F.sum("mortos").alias("mortos"), F.sum("indice_gravidade").alias("ig")
+    )
+    names = {"acidentes": ("acidentes_anterior", "acidentes"), "mortos": ("mortos_anterior", "mortos"), "ig": ("ig_anterior", "ig_total")}
+    sums = []
+    for source, (before, now) in names.items():
+        for name, shift in ((before, 1), (now, 0)):
+            sums.append(F.coalesce(F.sum(F.when(F.col("shift") == shift, F.col(source))), F.lit(0)).cast("bigint").alias(name))
+    compared = (
+        per_year.withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("ano", (F.col("ano_arquivo") + F.col("shift")).cast("int"))
+        .where(F.array_contains(years, F.col("ano")) & F.array_contains(years, F.col("ano") - 1))
+        .groupBy(*SEGMENT_KEY, "ano")
+        .agg(*sums)
+    )
+    change = F.col("ig_total") - F.col("ig_anterior")
+    return compared.select(
+        *SEGMENT_KEY,
+        "ano",
+        "acidentes_anterior",
+        "acidentes",
+        (F.col("acidentes") - F.col("acidentes_anterior")).alias("variacao_acidentes"),
+        "mortos_anterior",
+        "mortos",
+        (F.col("mortos") - F.col("mortos_anterior")).alias("variacao_mortos"),
+        "ig_anterior",
+        "ig_total",
+        change.alias("variacao_ig"),
+        F.when(change > 0, "crescente").when(change < 0, "decrescente").otherwise("estável").alias("tendencia"),
+    )
+
+
+def critical_stretches(segments: DataFrame, share: float = 0.10) -> DataFrame:
+    """Neighbouring segments among the worst ``share`` by total severity, joined into stretches.
+
+    Segments of an unknown state or road count towards the share but join no stretch.
+    """
+    order = [F.col("indice_gravidade_total").desc_nulls_last(), F.col("trecho").asc()]
+    placed = running_totals(segments.where(F.col("trecho").isNotNull()), order, {"pos": F.lit(1)})
+    critical = placed.where(
+        (F.col("pos_upto") <= F.greatest(F.lit(1), F.floor(F.col("pos_total") * share)))
+        & (F.col("uf") != NOT_INFORMED)
+        & (F.col("br") != NOT_INFORMED)
+    )
+    along = Window.partitionBy("uf", "br").orderBy("km_faixa")
+    stretches = (
+        critical.withColumn("run", F.col("km_faixa") - F.row_number().over(along))
+        .groupBy("uf", "br", "run")
+        .agg(
+            F.min("km_faixa").alias("km_inicio"),
+            F.max("km_faixa").alias("km_fim"),
+            F.count(F.lit(1)).alias("trechos"),
+            F.sum("qtd_acidentes").cast("bigint").alias("acidentes"),
+            F.coalesce(F.sum("mortos"), F.lit(0)).cast("bigint").alias("mortos"),
+            F.coalesce(F.sum("indice_gravidade_total"), F.lit(0)).cast("bigint").alias("ig_total"),
+        )
+        .drop("run")
+    )
+    # One row per stretch, bounded by the road network.
+    rank = Window.orderBy(F.col("ig_total").desc(), "uf", "br", "km_inicio")
+    return stretches.withColumn("posicao", F.row_number().over(rank).cast("int"))

@@ -63,6 +63,16 @@ def cause_top_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cause_top_by_frequency(accident_data(spark, data_dir).analytics)
 
 
+def road_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each grouped cause within each road."""
+    return profiles.road_cause_mix(accident_data(spark, data_dir).analytics)
+
+
+def fatal_factor_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of conditions with their fatal share against the average accident."""
+    return profiles.fatal_combinations(accident_data(spark, data_dir).analytics)
+
+
 def layout_token_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per layout flag: frequency, share, mean index and fatal share."""
     data = accident_data(spark, data_dir)

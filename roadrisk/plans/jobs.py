@@ -10,6 +10,7 @@ report: its name, its row count and where it was written.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from roadrisk.plans import analysis, etl, priority
 from roadrisk.plans import risk as risk_plan
 from roadrisk.plans.data import shared_layers
+from roadrisk.sources.layers import write_layer
 from roadrisk.streaming.trusted import run_folder
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -68,8 +70,7 @@ def write_reports(spark: SparkSession, data_dir: str, reports: dict[str, Report]
     index = []
     with shared_layers(spark, data_dir):
         for name, build in reports.items():
-            path = os.path.join(output, name)
-            build(spark, data_dir).write.mode("overwrite").parquet(path)
+            path = write_layer(build(spark, data_dir), os.path.join(output, name))
             index.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(index, "relatorio string, linhas bigint, caminho string")
 
@@ -97,8 +98,8 @@ def segment_risk_model(spark: SparkSession, data_dir: str, output: str | None =
         delivered = [r for r in rows if r["variante"] == risk_plan.R.DELIVERED_VARIANT]
         best = max(delivered, key=lambda r: (r["cv_macro_f1"], -risk_plan.R.ALGORITHMS.index(r["algoritmo"])))
         run.chosen = best
-        risk_plan.save_risk_model(run, os.path.join(output, "modelo"))
-        run.predictions.write.mode("overwrite").parquet(os.path.join(output, "predicoes"))
+        risk_plan.save_risk_model(run, os.path.join(output, "modelo", uuid.uuid4().hex))
+        write_layer(run.predictions, os.path.join(output, "predicoes"))
         table = risk_plan._comparison_frame(spark, rows)
     chosen = (F.col("variante") == best["variante"]) & (F.col("algoritmo") == best["algoritmo"])
     return table.withColumn("escolhido", chosen).withColumn("caminho", F.when(chosen, F.lit(output)))

@@ -43,6 +43,16 @@ def road_volume_lethality(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.road_volume_lethality(accident_data(spark, data_dir).roads)
 
 
+def segment_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of accidents, deaths and total severity per segment."""
+    return segments.segment_trend(accident_data(spark, data_dir).analytics)
+
+
+def critical_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous stretches of the worst tenth of the segments, the unit in which roadworks are planned."""
+    return segments.critical_stretches(accident_data(spark, data_dir).segments)
+
+
 def segment_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested interventions for every profiled segment."""
     return segments.segment_interventions(accident_data(spark, data_dir).segment_profile)

@@ -11,9 +11,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadrisk.operators.clean import typed_reports
+from roadrisk.sources.layers import read_layer, write_layer
 from roadrisk.sources.tables import REPORTS, read_batches, read_reports
+from roadrisk.streaming import history, upsert
 from roadrisk.streaming import trusted as stream
-from roadrisk.streaming import upsert
 
 
 def latest_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,20 @@ def latest_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.read_current(spark, root)
 
 
+def accident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each accident record has had, with the time it was valid, as a written table."""
+    rows = typed_reports(read_reports(spark, data_dir), extra=["lote_id"])
+    output = stream.run_folder(spark, "accident-history")
+    write_layer(history.accident_history(rows, read_batches(spark, data_dir)), output)
+    return read_layer(spark, output)
+
+
+def current_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published version: accidents added, restated and left unchanged in the current-state table."""
+    rows = typed_reports(read_reports(spark, data_dir), extra=["lote_id"])
+    return history.version_changes(rows, read_batches(spark, data_dir))
+
+
 def report_landing(data_dir: str) -> str:
     """Where published versions of the report table land: ``accident_reports*.parquet`` files.
 
@@ -52,4 +68,4 @@ def segment_rollup_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     root = stream.run_folder(spark, "segment-stream")
     output = os.path.join(root, "segmentos")
     _await([stream.start_segment_stream(spark, report_landing(data_dir), output, os.path.join(root, "_checkpoints"))])
-    return spark.read.parquet(output)
+    return read_layer(spark, output)

@@ -10,27 +10,44 @@ column pruning and filter pushdown, which an RDD checkpoint would not give.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION = "version="
 
-def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a layer as zstd Parquet, replacing the previous version atomically per job."""
-    writer = df.write.mode("overwrite").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Sub-folders of ``root`` that start with ``prefix`` and hold Spark's success marker, by name."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    return sorted(p.toString() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def write_layer(df: DataFrame, path: str) -> str:
+    """Write a layer as zstd Parquet and make it the current version of ``path``; return its folder.
+
+    Each version has a folder of its own, which counts once Spark has finished it.  A
+    stopped run therefore leaves the previous version in force, and running again
+    replaces it as a whole.  Earlier versions are left for their owner to delete.
+    """
+    folder = os.path.join(path, f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.option("compression", "zstd").parquet(folder)
+    return folder
 
 
 def read_layer(spark: SparkSession, path: str, produced_by: str | None = None) -> DataFrame:
-    """Read a written layer; a missing layer names the job that produces it."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        hint = f" (run the '{produced_by}' job first)" if produced_by else ""
-        raise FileNotFoundError(f"layer not found at {path}{hint}") from exc
+    """The current version of a written layer; a missing layer names the stage that produces it."""
+    versions = complete_folders(spark, path, VERSION)
+    if not versions:
+        hint = f"; run the stage '{produced_by}' first" if produced_by else ""
+        raise FileNotFoundError(f"no layer at {path}{hint}")
+    return spark.read.parquet(versions[-1])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,7 +62,7 @@ def stage_path(df: DataFrame, label: str) -> str:
     """Write ``df`` as Parquet into a new folder under the checkpoint folder; return the folder."""
     root = checkpoint_root(df.sparkSession)
     path = os.path.join(root, "roadrisk-stage", f"{label}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 

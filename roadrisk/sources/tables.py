@@ -4,8 +4,7 @@ Raw report lines come either as Parquet (``accident_reports``: every field text,
 plus ``ano_arquivo`` and ``lote_id``) or as the agency's yearly semicolon CSV
 files in ISO-8859-1.  CSV is always read with an explicit all-text schema: no
 type inference (one pass less over the data, and no silent re-typing), and
-lines with too many fields are counted through the corrupt-record column
-rather than silently dropped.
+malformed lines are kept aside rather than silently dropped.
 """
 
 from __future__ import annotations
@@ -22,12 +21,20 @@ from roadrisk.schema import RENAMES, TRUSTED_COLUMNS
 REPORTS = "accident_reports"
 BATCHES = "report_batches"
 REGIONS = "uf_regions"
+CORRUPT_LINE = "_corrupt_record"
 
 # Raw header of the yearly files: trusted names before the semantic renames.
 _INVERSE_RENAMES = {v: k for k, v in RENAMES.items()}
 RAW_TEXT_COLUMNS: list[str] = [_INVERSE_RENAMES.get(c, c) for c in TRUSTED_COLUMNS if c != "ano_arquivo"]
 
 
+def require_columns(df: DataFrame, required: Sequence[str], source: str = "input") -> None:
+    """Fail with a message that names the columns missing from a source."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"{source} is missing required columns: {', '.join(missing)}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -63,35 +70,25 @@ def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_csv(
-    spark: SparkSession,
-    files_by_year: Mapping[int, str | Sequence[str]],
-    columns: Sequence[str] | None = None,
-    encoding: str = "ISO-8859-1",
-    sep: str = ";",
+    spark: SparkSession, files_by_year: Mapping[int, str | Sequence[str]], encoding: str = "ISO-8859-1", sep: str = ";"
 ) -> DataFrame:
     """Read yearly CSV files as text and tag each line with the year of its file.
 
-    ``columns`` is the header of the files (defaults to the standard 30 raw
-    columns).  A ``_corrupt_record`` column is kept so that malformed lines
-    surface in the validation report instead of disappearing.
+    Columns are matched by the header of each file, in any order.  A line with more or
+    fewer fields than its header keeps its text in ``_corrupt_record``, which is null
+    for all others.  Quoted values may hold line breaks, so one task reads a whole file;
+    large years are best delivered in several.
     """
-    names = list(columns or RAW_TEXT_COLUMNS)
-    schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in names] + [T.StructField("_corrupt_record", T.StringType())]
-    )
     frames = []
     for year, paths in files_by_year.items():
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("sep", sep)
-            .option("encoding", encoding)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .csv(paths if isinstance(paths, str) else list(paths))
-        )
-        frames.append(df.withColumn("ano_arquivo", F.lit(int(year)).cast("int")))
+        for path in [paths] if isinstance(paths, str) else paths:
+            options = {"header": True, "sep": sep, "encoding": encoding, "escape": '"', "multiLine": True}
+            header = spark.read.options(**options).csv(path).columns
+            schema = T.StructType([T.StructField(name, T.StringType()) for name in [*header, CORRUPT_LINE]])
+            lines = spark.read.schema(schema).options(columnNameOfCorruptRecord=CORRUPT_LINE, **options).csv(path)
+            require_columns(lines, RAW_TEXT_COLUMNS, path)
+            frames.append(lines.select(*RAW_TEXT_COLUMNS, CORRUPT_LINE, F.lit(int(year)).alias("ano_arquivo")))
     out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
     return out

@@ -23,12 +23,14 @@ is simply redone on restart, and nothing is applied twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators.clean import typed_reports
 from roadrisk.schema import TRUSTED_COLUMNS
+from roadrisk.sources.layers import complete_folders
 
 KEY = ["ano_arquivo", "id"]
 # Tie-break inside one version: the row with the most victims wins.
@@ -81,19 +83,8 @@ def current_state(raw: DataFrame, batches: DataFrame) -> DataFrame:
 
 def _applied_versions(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
     """Completed versions of the stored table, as ``(last lote_id, folder)``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append((int(name[len(VERSION_PREFIX):]), status.getPath().toString()))
-    return sorted(out)
+    folders = complete_folders(spark, table_root, VERSION_PREFIX)
+    return sorted((int(f.rsplit(VERSION_PREFIX, 1)[1].split("-")[0]), f) for f in folders)
 
 
 def last_applied(spark: SparkSession, table_root: str) -> int | None:
@@ -125,7 +116,6 @@ def apply_pending_batches(
     current = read_current(spark, table_root)
     merged = merge(current, typed_reports(pending, extra=["lote_id"]))
     out = with_batch_details(merged, batches)
-    out.write.mode("overwrite").option("compression", "zstd").parquet(
-        os.path.join(table_root, f"{VERSION_PREFIX}{int(top)}")
-    )
+    folder = f"{VERSION_PREFIX}{int(top)}-{uuid.uuid4().hex[:8]}"
+    out.write.option("compression", "zstd").parquet(os.path.join(table_root, folder))
     return int(top)

@@ -10,6 +10,7 @@ from conftest import raw_line
 from roadrisk.operators.clean import trusted_layer
 from roadrisk.operators.features import row_features
 from roadrisk.operators.segments import segment_rollup
+from roadrisk.sources.layers import read_layer
 from roadrisk.streaming import trusted as stream
 from roadrisk.streaming import upsert
 
@@ -70,7 +71,7 @@ def test_streams_match_batch_and_survive_restart(spark, raw_frame):
     got_rows = spark.read.parquet(out_rows)
     assert got_rows.exceptAll(expected_rows).count() == 0 and expected_rows.exceptAll(got_rows).count() == 0
     expected_seg = segment_rollup(row_features(expected_rows))
-    got_seg = spark.read.parquet(out_seg).select(*expected_seg.columns)
+    got_seg = read_layer(spark, out_seg).select(*expected_seg.columns)
     assert got_seg.exceptAll(expected_seg).count() == 0 and expected_seg.exceptAll(got_seg).count() == 0
-    counts = spark.read.parquet(out_rows + "_validacao").collect()
+    counts = read_layer(spark, out_rows + "_validacao").collect()
     assert sum(r["linhas"] for r in counts) == len(lines)
