@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.llm.bpe import tokenize_texts, with_token_digests
 from roadrisk.llm.languages import UNDETERMINED, identify_languages, learn_languages
-from roadrisk.llm.near_duplicates import near_duplicate_groups
+from roadrisk.llm.near_duplicates import MinHashSpec, near_duplicate_groups
 from roadrisk.llm.source_mixing import mix_documents
 from roadrisk.llm.tables import read_table, staged
 from roadrisk.llm.toxicity import score_texts
@@ -31,8 +31,8 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
+    """Keep the first document of each group whose word shingles are at least 80 % alike."""
+    kept = near_duplicate_groups(docs, MinHashSpec(percent=80)).where("kept").select("doc_id")
     return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
