@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadrisk.llm.bpe import tokenize_texts, with_token_digests
 from roadrisk.llm.languages import UNDETERMINED, identify_languages, learn_languages
@@ -25,8 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, because they hold no letters."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop documents whose language cannot be told, because they hold no letters.
+
+    Without any labelled document no language can be learnt; the letters alone decide then.
+    """
+    model = learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(found.lang_pred != UNDETERMINED).select(*docs.columns)
 
 
