@@ -1,0 +1,230 @@
+"""Random forests and boosted trees for tables bounded by the road network.
+
+A table of road segments fits one task many times over, while tuning needs hundreds
+of fits of hundreds of trees.  Each fit therefore runs inside a task, in NumPy, and
+the fits are spread over the cluster.  Features are cut into at most 255 bins; a
+tree splits the node with the largest gain first.
+"""
+
+from __future__ import annotations
+
+import base64
+import io
+from dataclasses import dataclass, fields
+from heapq import heappop, heappush
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MOST_BINS = 255
+LEAST_GAIN = 1e-7
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Nodes of all trees; a row goes left if its feature is at most the threshold, and leaves have feature -1."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    importances: np.ndarray
+    boosted: np.ndarray
+
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        """Chance of each class (columns) for each row of ``x``."""
+        total = np.zeros((len(x), self.value.shape[1]))
+        for at in range(0, len(x), 1000):
+            part = x[at : at + 1000]
+            rows = np.arange(len(part))[:, None]
+            node = np.tile(self.roots, (len(part), 1))
+            while (self.feature[node] >= 0).any():
+                below = part[rows, self.feature[node]] <= self.threshold[node]
+                node = np.where(self.feature[node] < 0, node, np.where(below, self.left[node], self.right[node]))
+            for k in range(total.shape[1]):
+                total[at : at + 1000, k] = self.value[node, k].sum(axis=1)
+        return _softmax(total) if self.boosted else total / len(self.roots)
+
+
+def _softmax(raw: np.ndarray) -> np.ndarray:
+    power = np.exp(raw - raw.max(axis=1, keepdims=True))
+    return power / power.sum(axis=1, keepdims=True)
+
+
+class _Bins:
+    """Binned features; the bins of all features are numbered through."""
+
+    def __init__(self, x: np.ndarray):
+        edges = []
+        for column in x.T:
+            known = np.unique(column[~np.isnan(column)])
+            if len(known) > MOST_BINS:
+                known = np.unique(np.quantile(column[~np.isnan(column)], np.linspace(0, 1, MOST_BINS + 1), method="nearest"))
+            edges.append((known[:-1] + known[1:]) / 2)
+        sizes = np.array([len(e) + 1 for e in edges])
+        self.first = np.r_[0, np.cumsum(sizes)[:-1]]
+        self.size = int(sizes.sum())
+        self.owner = np.repeat(np.arange(len(edges)), sizes)
+        self.upper = np.concatenate([np.r_[e, np.inf] for e in edges])
+        self.codes = np.stack([np.searchsorted(e, c) + f for e, c, f in zip(edges, x.T, self.first)], axis=1)
+
+
+class _Grower:
+    """Grows trees over the same binned rows and collects their nodes."""
+
+    def __init__(self, x: np.ndarray, classes: int):
+        self.bins, self.classes = _Bins(x), classes
+        self.roots: list[int] = []
+        self.nodes: list[list] = []
+        self.values: list[np.ndarray] = []
+        self.importances = np.zeros(x.shape[1])
+
+    def _sums(self, stats: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        codes = self.bins.codes[rows].ravel()
+        width = self.bins.codes.shape[1]
+        return np.stack([np.bincount(codes, np.repeat(s[rows], width), self.bins.size) for s in stats])
+
+    def _best_split(self, sums: np.ndarray, least: int, tried: int | None, rng: np.random.Generator) -> tuple[float, int]:
+        """Largest gain and the last bin that goes left, among ``tried`` random features that can be split."""
+        bins = self.bins
+        running = np.cumsum(sums, axis=1)
+        before = running[:, bins.first] - sums[:, bins.first]
+        total = running[:, -1:] - before[:, -1:]
+        below = running - before[:, bins.owner]
+        above = total - below
+        fits = (np.minimum(below[-1], above[-1]) > least - 0.5) & (np.minimum(below[-2], above[-2]) > 1e-3)
+        if tried is not None:
+            useful = np.flatnonzero(np.logical_or.reduceat(fits, bins.first))
+            chosen = np.zeros(len(bins.first), bool)
+            chosen[rng.permutation(useful)[:tried]] = True
+            fits &= chosen[bins.owner]
+        at = np.flatnonzero(fits)
+        if not len(at):
+            return 0.0, 0
+        b, a = below[:, at], above[:, at]
+        gain = (b[:-2] ** 2).sum(axis=0) / b[-2] + (a[:-2] ** 2).sum(axis=0) / a[-2]
+        best = int(gain.argmax())
+        return float(gain[best] - (total[:-2, 0] ** 2).sum() / total[-2, 0]), int(at[best])
+
+    def grow(self, stats, rows, least, rng, leaves=None, depth=None, tried=None) -> tuple[np.ndarray, np.ndarray]:
+        """Add a tree; returns the node of every row of the table and the sums of ``stats`` in each new node.
+
+        ``stats`` holds the targets, then the weight that they are divided by, then ones.
+        """
+        root, place, totals, importances = len(self.nodes), np.zeros(stats.shape[1], np.int64), [], np.zeros(len(self.importances))
+        self.roots.append(root)
+        waiting: list[tuple] = []
+
+        def add(rows: np.ndarray, sums: np.ndarray, level: int) -> int:
+            node = len(self.nodes)
+            self.nodes.append([-1, 0.0, node, node])
+            place[rows] = node - root
+            totals.append(stats[:, rows].sum(axis=1))
+            if len(rows) >= 2 * least and (depth is None or level < depth):
+                gain, at = self._best_split(sums, least, tried, rng)
+                if gain > LEAST_GAIN:
+                    # Without a bound on the leaves the order does not matter; the newest first keeps few nodes waiting.
+                    heappush(waiting, (-node if leaves is None else -gain, node, gain, at, rows, sums, level))
+            return node
+
+        add(rows, self._sums(stats, rows), 0)
+        count = 1
+        while waiting and (leaves is None or count < leaves):
+            _, node, gain, at, rows, sums, level = heappop(waiting)
+            feature = int(self.bins.owner[at])
+            goes = self.bins.codes[rows, feature] <= at
+            parts = [rows[goes], rows[~goes]]
+            small = int(len(parts[1]) < len(parts[0]))
+            own = self._sums(stats, parts[small])
+            both = [own, sums - own] if small == 0 else [sums - own, own]
+            self.nodes[node] = [feature, self.bins.upper[at], *[add(r, s, level + 1) for r, s in zip(parts, both)]]
+            importances[feature] += gain
+            count += 1
+        self.importances += importances / max(importances.sum(), 1e-12)
+        return place, np.array(totals)
+
+    def trees(self, boosted: bool) -> Trees:
+        feature, threshold, left, right = (np.array(c) for c in zip(*self.nodes))
+        total = max(self.importances.sum(), 1e-12)
+        return Trees(np.array(self.roots), feature, threshold, left, right, np.concatenate(self.values), self.importances / total, np.array(boosted))
+
+
+def fit_forest(x, y, w, classes: int, seed: int, trees=300, depth=None, least=1, features="sqrt") -> Trees:
+    """Trees on bootstrap samples, with a random choice of features at every split (``sqrt`` or a share)."""
+    rng, grower = np.random.default_rng(seed), _Grower(x, classes)
+    width = x.shape[1]
+    tried = max(1, int(width**0.5 if features == "sqrt" else width * features))
+    stats = np.vstack([(y == np.arange(classes)[:, None]) * w, w, np.ones(len(y))])
+    for _ in range(trees):
+        rows = rng.integers(0, len(y), len(y))
+        _, totals = grower.grow(stats, rows, least, rng, depth=depth, tried=None if tried >= width else tried)
+        grower.values.append(totals[:, :classes] / totals[:, classes, None])
+    return grower.trees(False)
+
+
+def fit_boosting(x, y, w, classes: int, seed: int, rounds=100, rate=0.1, leaves=31, least=20) -> Trees:
+    """Gradient boosting of the multinomial likelihood: one tree per class and round."""
+    rng, grower = np.random.default_rng(seed), _Grower(x, classes)
+    raw, everything, ones = np.zeros((len(y), classes)), np.arange(len(y)), np.ones(len(y))
+    for _ in range(rounds):
+        chance = _softmax(raw)
+        for k in range(classes):
+            stats = np.stack([w * ((y == k) - chance[:, k]), w * chance[:, k] * (1 - chance[:, k]), ones])
+            place, totals = grower.grow(stats, everything, least, rng, leaves=leaves)
+            value = np.zeros((len(totals), classes))
+            value[:, k] = rate * totals[:, 0] / (totals[:, 1] + 1e-12)
+            grower.values.append(value)
+            raw[:, k] += value[place, k]
+    return grower.trees(True)
+
+
+class TreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage that adds ``probability`` and ``prediction`` from ``features``; saved with its pipeline."""
+
+    content = Param(Params._dummy(), "content", "the trees as compressed arrays, in base64", TypeConverters.toString)
+
+    @classmethod
+    def of(cls, packed: bytes) -> "TreesModel":
+        model = cls()
+        model._set(content=base64.b64encode(packed).decode())
+        return model
+
+    @property
+    def trees(self) -> Trees:
+        return unpack(base64.b64decode(self.getOrDefault(self.content)))
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        return DenseVector(self.trees.importances)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        shared = dataset.sparkSession.sparkContext.broadcast(self.trees)
+
+        @F.pandas_udf("array<double>")
+        def chances(features: pd.Series) -> pd.Series:
+            return pd.Series(list(shared.value.probabilities(np.stack(features)))) if len(features) else pd.Series([], dtype=object)
+
+        out = dataset.withColumn("probability", array_to_vector(chances(vector_to_array("features"))))
+        chance = vector_to_array("probability")
+        return out.withColumn("prediction", (F.array_position(chance, F.array_max(chance)) - 1).cast("double"))
+
+
+def pack(trees: Trees) -> bytes:
+    """The trees as compressed arrays."""
+    out = io.BytesIO()
+    np.savez_compressed(out, **{f.name: getattr(trees, f.name) for f in fields(Trees)})
+    return out.getvalue()
+
+
+def unpack(packed: bytes) -> Trees:
+    with np.load(io.BytesIO(packed)) as arrays:
+        return Trees(**{f.name: arrays[f.name] for f in fields(Trees)})
