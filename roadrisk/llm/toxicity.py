@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of letters, close together but
 not necessarily adjacent, so an insult is recognised with endings attached,
-letters swapped for symbols or characters inserted.  The kernel is evaluated
+letters swapped for symbols or characters inserted.  Letters that stand alone one
+after another count as one word, so spacing out an insult does not hide it.  The kernel is evaluated
 against a few hundred landmark words only.
 
 Labels belong to whole texts, while an insult is a word in them.  Training
@@ -71,6 +72,28 @@ class ToxicityModel:
     shift: float
 
 
+def _joined_letters(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word spans with every run of single-letter words of a text joined into one word."""
+    if not len(starts):
+        return starts, ends, rows
+    before = np.concatenate([[0], np.cumsum(_IS_LETTER[data] & (data & 0xC0 != 0x80), dtype=np.int32)])
+    single = before[ends] - before[starts] == 1
+    joins = np.r_[False, single[1:] & single[:-1]]
+    joins[rows[rows < len(joins)]] = False
+    first = np.flatnonzero(~joins)
+    return starts[first], ends[np.r_[first[1:], len(joins)] - 1], np.searchsorted(first, rows)
+
+
+def _distinct_words(text: str | None) -> list[bytes]:
+    """The sorted distinct words of a text, cut like those that are scored, lower-cased and without marks."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    starts, ends, _ = _joined_letters(data, *word_spans(data, np.array([0, len(data)])))
+    whole = data.tobytes()
+    return sorted({whole[a:b].lower().translate(None, _MARKS) for a, b in zip(starts.tolist(), ends.tolist())} - {b""})
+
+
 def _padded_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The letters of each word, between blanks, one word after another, and the offset of each (plus the total)."""
     used = np.zeros(len(data) + 1, np.int8)
@@ -127,7 +150,7 @@ def _text_scores(model: ToxicityModel, column: pa.Array, spec: KernelSpec) -> np
     """Score of each text; one without words has the margin of a clean word."""
     margins = []
     for first, end, data, offsets in text_blocks(column, 1_000_000):
-        starts, ends, rows = word_spans(data, offsets)
+        starts, ends, rows = _joined_letters(data, *word_spans(data, offsets))
         found = word_margins(model, data, starts, ends, spec)
         most = np.full(end - first, -1.0)
         some = rows[1:] > rows[:-1]
@@ -252,7 +275,7 @@ def _telling_words(counts: dict[bytes, list[int]], clean_texts: int, toxic_texts
 
 def train_model(texts: list[str], toxic: list[int], spec: KernelSpec = KernelSpec()) -> ToxicityModel:
     """Train on labelled texts.  Without both classes, or without words, every text scores close to 0."""
-    words = [sorted({w.lower().translate(None, _MARKS) for w in (t or "").encode().split()} - {b""}) for t in texts]
+    words = [_distinct_words(t) for t in texts]
     label = np.array(toxic, int)
     distinct = _distinct_texts(words)
     counts: dict[bytes, list[int]] = {w: [0, 0] for own in words for w in own}

@@ -28,7 +28,7 @@ def made_up_corpus():
 
 def test_finds_insults_in_unseen_and_disguised_texts(spark):
     rows, filler = made_up_corpus()
-    extra = [None, "", "\n \t", " ".join(filler * 40), "you G.r.o.b.n.i.k!", "such flarpoids", "a zugg-wump here", " ".join(filler[:30])]
+    extra = [None, "", "\n \t", " ".join(filler * 40), "you G.r.o.b.n.i.k!", "such flarpoids", "a zugg-wump here", " ".join(filler[:30]), "you g r o b n i k", "x"]
     docs = spark.createDataFrame(
         [(i, t, "old") for i, t, _ in rows] + [(1000 + i, t, None) for i, t in enumerate(extra)],
         "doc_id bigint, text string, score string",
@@ -38,7 +38,7 @@ def test_finds_insults_in_unseen_and_disguised_texts(spark):
     assert len(got) == docs.count()
     assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.3) for r in got.values())
     assert [got[i].predicted for i, _, _ in rows] == [y for _, _, y in rows]
-    assert [got[1000 + i].predicted for i in range(len(extra))] == [0, 0, 0, 0, 1, 1, 1, 0]
+    assert [got[1000 + i].predicted for i in range(len(extra))] == [0, 0, 0, 0, 1, 1, 1, 0, 1, 0]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
