@@ -10,7 +10,6 @@ report: its name, its row count and where it was written.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,12 +93,9 @@ def segment_risk_model(spark: SparkSession, data_dir: str, output: str | None =
     output = output or run_folder(spark, "segment-risk-model")
     with shared_layers(spark, data_dir):
         run = risk_plan.segment_risk(spark, data_dir)
-        rows = run.comparison
-        delivered = [r for r in rows if r["variante"] == risk_plan.R.DELIVERED_VARIANT]
-        best = max(delivered, key=lambda r: (r["cv_macro_f1"], -risk_plan.R.ALGORITHMS.index(r["algoritmo"])))
+        best = next(r for r in run.comparison if r["melhor"])
         run.chosen = best
-        risk_plan.save_risk_model(run, os.path.join(output, "modelo", uuid.uuid4().hex))
-        write_layer(run.predictions, os.path.join(output, "predicoes"))
-        table = risk_plan._comparison_frame(spark, rows)
+        risk_plan.write_risk_model(run, output)
+        table = risk_plan.risk_model_comparison(spark, data_dir, output)
     chosen = (F.col("variante") == best["variante"]) & (F.col("algoritmo") == best["algoritmo"])
     return table.withColumn("escolhido", chosen).withColumn("caminho", F.when(chosen, F.lit(output)))

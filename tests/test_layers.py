@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import BASE_LINE, raw_line
+from raw_lines import BASE_LINE, raw_line
 
 from roadrisk.operators.clean import trusted_layer
 from roadrisk.plans import etl, refresh

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from conftest import raw_line
+from raw_lines import raw_line
 
 from roadrisk.operators.clean import trusted_layer
 from roadrisk.operators.features import row_features

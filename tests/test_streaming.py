@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import raw_line
+from raw_lines import raw_line
 
 from roadrisk.operators.clean import trusted_layer
 from roadrisk.operators.features import row_features
