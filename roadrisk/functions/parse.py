@@ -17,10 +17,10 @@ _TIME = "'^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$'"
 
 
 def _double_sql(e: str) -> str:
-    """Text to a finite double; NaN, infinities and Java's ``d``/``f`` suffixes are refused."""
+    """Text to a finite double; NaN, infinities, hexadecimal numbers and Java's ``d``/``f`` suffixes are refused."""
     d = f"try_cast({e} AS DOUBLE)"
     return (
-        f"CASE WHEN lower(right({e}, 1)) NOT IN ('d', 'f', 'n', 'y') AND NOT isnan({d}) "
+        f"CASE WHEN lower(right({e}, 1)) NOT IN ('d', 'f', 'n', 'y') AND NOT contains(lower({e}), 'x') AND NOT isnan({d}) "
         f"AND abs({d}) <= 1.7976931348623157E308 THEN {d} END"
     )
 

@@ -32,15 +32,9 @@ def segment_rollup(analytics: DataFrame) -> DataFrame:
     )
 
 
-def _mode(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Most frequent non-null value per key, ties to the smallest value.
-
-    Two partial aggregations instead of a per-key value map: the first counts
-    ``(key, value)`` pairs, the second keeps the pair with the highest count
-    (``min_by`` over ``(-count, value)``).
-    """
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(key).agg(F.min_by(F.col(value), F.struct(-F.col("_n"), F.col(value))).alias(alias))
+def usual(column: str) -> Column:
+    """Most frequent non-null value, ties to the smallest; its counts per group stay small for a few dozen categories."""
+    return F.mode(column, deterministic=True)
 
 
 def _flag_pct(df: DataFrame, flag: str, digits: int) -> Column:
@@ -52,7 +46,7 @@ def _flag_pct(df: DataFrame, flag: str, digits: int) -> Column:
 def segment_profile(analytics: DataFrame) -> DataFrame:
     """Per segment: volume, deaths, severity, context shares, usual carriageway and cause."""
     seg = analytics.where(F.col("trecho").isNotNull())
-    base = seg.groupBy("trecho").agg(
+    return seg.groupBy("trecho").agg(
         F.min("uf").alias("uf"),
         F.min("br").alias("br"),
         F.count(F.lit(1)).alias("acidentes"),
@@ -63,13 +57,8 @@ def segment_profile(analytics: DataFrame) -> DataFrame:
         pct_true(F.col("uso_solo") == "Sim", 0).alias("pct_urb"),
         _flag_pct(seg, "tem_curva", 0).alias("curva"),
         _flag_pct(seg, "tem_declive", 0).alias("decl"),
-    )
-    pista = _mode(seg, "trecho", "tipo_pista", "pista")
-    causa = _mode(seg, "trecho", "causa_acidente_agrupada", "causa")
-    return (
-        base.join(pista, "trecho", "left")
-        .join(causa, "trecho", "left")
-        .select("trecho", "uf", "br", "acidentes", "mortos", "ig_total", "pct_fatal", "pct_not", "pct_urb", "curva", "decl", "pista", "causa")
+        usual("tipo_pista").alias("pista"),
+        usual("causa_acidente_agrupada").alias("causa"),
     )
 
 
@@ -287,3 +276,104 @@ def critical_stretches(segments: DataFrame, share: float = 0.10) -> DataFrame:
     # One row per stretch, bounded by the road network.
     rank = Window.orderBy(F.col("ig_total").desc(), "uf", "br", "km_inicio")
     return stretches.withColumn("posicao", F.row_number().over(rank).cast("int"))
+
+
+def priority_backtest(analytics: DataFrame, k: int = 15, min_accidents: int = 5, share: float = 0.10) -> DataFrame:
+    """How much of the next year's deaths and severity the segments chosen on one year's accidents hold.
+
+    Segments are chosen as hotspots, as most lethal, and as the worst ``share`` by total
+    severity.  Every year that is followed by another one has a row per choice, also if no
+    segment qualifies.  The rankings run over one row per segment and year, which the road
+    network bounds.
+    """
+    per_year = (
+        analytics.where(F.col("trecho").isNotNull())
+        .groupBy(F.col("ano_arquivo").alias("ano"), "trecho")
+        .agg(
+            F.count(F.lit(1)).alias("acidentes"),
+            F.sum("mortos").alias("mortos"),
+            F.sum("indice_gravidade").alias("ig_total"),
+            pct_true("fatal", 0).alias("pct_fatal"),
+        )
+    )
+    worst = Window.partitionBy("ano").orderBy(F.col("ig_total").desc_nulls_last(), "trecho")
+    ranked = per_year.withColumns({"place": F.row_number().over(worst), "segments": F.count(F.lit(1)).over(Window.partitionBy("ano"))})
+    lethal = per_year.where(F.col("acidentes") >= min_accidents).withColumn(
+        "place", F.row_number().over(Window.partitionBy("ano").orderBy(*lethal_order()))
+    )
+    choices = {
+        "hotspot": ranked.where(F.col("place") <= k),
+        "letal": lethal.where(F.col("place") <= k),
+        "decil": ranked.where(F.col("place") <= F.greatest(F.lit(1), F.floor(F.col("segments") * share))),
+    }
+    chosen = None
+    for name, rows in choices.items():
+        rows = rows.select(F.lit(name).alias("tipo"), "ano", "trecho")
+        chosen = rows if chosen is None else chosen.union(rows)
+
+    sums = per_year.select("ano", "trecho", F.coalesce("mortos", F.lit(0)).alias("mortos"), F.coalesce("ig_total", F.lit(0)).alias("ig"))
+    totals = sums.groupBy("ano").agg(F.sum("mortos").alias("mortos_ano"), F.sum("ig").alias("ig_ano"))
+    later = [(F.col("ano") - 1).alias("ano")]
+    following = sums.select(*later, "trecho", F.col("mortos").alias("mortos_seguinte"), F.col("ig").alias("ig_seguinte"))
+    again = chosen.select("tipo", *later, "trecho", F.lit(1).alias("again"))
+    held = (
+        chosen.join(sums, ["ano", "trecho"])
+        .join(following, ["ano", "trecho"], "left")
+        .join(again, ["tipo", "ano", "trecho"], "left")
+        .groupBy("ano", "tipo")
+        .agg(
+            F.count(F.lit(1)).alias("trechos"),
+            F.count("again").alias("repetidos"),
+            *[F.sum(c).alias(c) for c in ("mortos", "mortos_seguinte", "ig", "ig_seguinte")],
+        )
+    )
+    next_totals = totals.select(*later, F.col("mortos_ano").alias("mortos_depois"), F.col("ig_ano").alias("ig_depois"))
+    rows = totals.join(next_totals, "ano").withColumn("tipo", F.explode(F.array(*map(F.lit, choices)))).join(held, ["ano", "tipo"], "left")
+
+    def percent(part: str, whole: str) -> Column:
+        return F.try_divide(F.coalesce(part, F.lit(0)) * F.lit(100.0), F.col(whole))
+
+    return rows.select(
+        F.col("ano").cast("int").alias("ano_base"),
+        "tipo",
+        F.coalesce("trechos", F.lit(0)).alias("trechos"),
+        F.coalesce("repetidos", F.lit(0)).alias("repetidos"),
+        percent("mortos", "mortos_ano").alias("pct_mortos_base"),
+        percent("mortos_seguinte", "mortos_depois").alias("pct_mortos_seguinte"),
+        percent("ig", "ig_ano").alias("pct_ig_base"),
+        percent("ig_seguinte", "ig_depois").alias("pct_ig_seguinte"),
+    )
+
+
+def secondary_accidents(trusted: DataFrame, seconds: int = 7200, metres: int = 2000) -> DataFrame:
+    """Accidents that followed another one within ``seconds`` and ``metres`` on the same road.
+
+    A band join: time and distance are cut into cells as long as the band is wide, so whatever an
+    accident can follow lies in its own cell or a neighbouring one.  Repeated and corrected rows
+    of an accident never follow each other.
+    """
+    part = [F.split_part("horario", F.lit(":"), F.lit(i)).cast("int") for i in (1, 2, 3)]
+    places = (
+        trusted.where((F.col("uf") != NOT_INFORMED) & (F.col("br") != NOT_INFORMED) & F.col("id").isNotNull())
+        .select(
+            "uf",
+            "br",
+            "id",
+            (F.unix_date("data").cast("bigint") * 86400 + part[0] * 3600 + part[1] * 60 + part[2]).alias("at"),
+            F.round(F.col("km").try_cast("decimal(38,9)") * 1000).cast("decimal(35,0)").alias("m"),
+        )
+        .where(F.col("at").isNotNull() & F.col("m").isNotNull())
+        .distinct()
+        .withColumns({"t_cell": F.floor(F.col("at") / seconds), "m_cell": F.floor(F.col("m") / metres)})
+    )
+    earlier = places.select("uf", "br", "t_cell", "m_cell", F.col("id").alias("other"), F.col("at").alias("other_at"), F.col("m").alias("other_m"))
+    near = places.withColumn("t_cell", F.explode(F.array(F.col("t_cell") - 1, F.col("t_cell")))).withColumn(
+        "m_cell", F.explode(F.array(F.col("m_cell") - 1, F.col("m_cell"), F.col("m_cell") + 1))
+    )
+    gap = F.col("at") - F.col("other_at")
+    return (
+        near.join(earlier, ["uf", "br", "t_cell", "m_cell"])
+        .where((F.col("id") != F.col("other")) & (gap > 0) & (gap <= seconds) & (F.abs(F.col("m") - F.col("other_m")) <= metres))
+        .groupBy("uf", "br", "id")
+        .agg(F.countDistinct("other").alias("anteriores"), F.min(gap).alias("intervalo_s"))
+    )

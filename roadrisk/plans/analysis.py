@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.operators import profiles, stats
+from roadrisk.operators import profiles, segments, stats
 from roadrisk.operators.ordered import top_k
 from roadrisk.plans.data import AccidentData, accident_data
 from roadrisk.schema import ANALYTICS_NUMERIC, TRUSTED_NUMERIC
@@ -102,16 +102,14 @@ def approx_severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of the numeric columns of both layers."""
-    data = accident_data(spark, data_dir)
-    return stats.correlation_matrix(
-        [("trusted", data.trusted, TRUSTED_NUMERIC), ("analytics", data.analytics, ANALYTICS_NUMERIC)]
-    )
+    layers = {"trusted": TRUSTED_NUMERIC, "analytics": ANALYTICS_NUMERIC}
+    # The analytics layer has the trusted layer's rows and columns, and more columns.
+    return stats.correlation_matrix(accident_data(spark, data_dir).analytics, layers)
 
 
 def redundant_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics column pairs with |r| >= 0.6."""
-    data = accident_data(spark, data_dir)
-    corr = stats.correlation_matrix([("analytics", data.analytics, ANALYTICS_NUMERIC)])
+    corr = stats.correlation_matrix(accident_data(spark, data_dir).analytics, {"analytics": ANALYTICS_NUMERIC})
     return stats.redundant_pairs(corr)
 
 
@@ -201,3 +199,8 @@ def segment_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 def accidents_per_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct segments and accidents per segment."""
     return stats.accidents_per_segment(accident_data(spark, data_dir).analytics)
+
+
+def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents that followed another one closely on the same road: candidates that faster clearing could prevent."""
+    return segments.secondary_accidents(accident_data(spark, data_dir).trusted)

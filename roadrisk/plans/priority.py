@@ -61,3 +61,8 @@ def segment_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
 def priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots and most lethal segments, each with interventions."""
     return segments.priority_list(accident_data(spark, data_dir).segment_profile)
+
+
+def priority_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether segments chosen on one year's accidents would have held next year's deaths and severity."""
+    return segments.priority_backtest(accident_data(spark, data_dir).analytics)
