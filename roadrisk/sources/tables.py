@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from roadrisk.operators.ordered import running_totals
 from roadrisk.schema import RENAMES, TRUSTED_COLUMNS
 
 REPORTS = "accident_reports"
@@ -69,6 +69,31 @@ def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, REGIONS))
 
 
+def read_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """``text`` of every CSV record of a file, which Spark splits over many tasks.
+
+    A line with an odd number of quotes opens or closes a value that holds line breaks.  With
+    these lines numbered along the file, everything from an odd one to the next belongs to one
+    record.  Other lines are records of their own.  A quote that is never closed counts for its
+    own line only.
+    """
+    raw = F.decode(F.col("value").cast("binary"), encoding)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        raw.alias("text"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")
+    )
+    turns = (F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))) % 2
+    if lines.where(turns == 1).isEmpty():
+        records = lines.select("text")
+    else:
+        placed = running_totals(lines.withColumn("turn", turns), [F.col("file"), F.col("block"), F.col("line")], {"turn": F.col("turn")})
+        before = F.col("turn_upto") - F.col("turn")
+        broken = ((before % 2 == 1) | (F.col("turn") == 1)) & (before < F.col("turn_total") - F.col("turn_total") % 2)
+        pieces = F.sort_array(F.collect_list(F.struct("file", "block", "line", "text")))
+        joined = placed.where(broken).groupBy(F.floor(before / 2).alias("record")).agg(F.array_join(pieces["text"], "\n").alias("text"))
+        records = placed.where(~broken).select("text").union(joined.select("text"))
+    return records.select(F.regexp_replace("text", r"\r$", "").alias("text")).where("text <> ''")
+
+
 def read_raw_csv(
     spark: SparkSession, files_by_year: Mapping[int, str | Sequence[str]], encoding: str = "ISO-8859-1", sep: str = ";"
 ) -> DataFrame:
@@ -76,16 +101,17 @@ def read_raw_csv(
 
     Columns are matched by the header of each file, in any order.  A line with more or
     fewer fields than its header keeps its text in ``_corrupt_record``, which is null
-    for all others.  Quoted values may hold line breaks, so one task reads a whole file;
-    large years are best delivered in several.
+    for all others.  Quoted values may hold line breaks; large files are read by many tasks.
     """
     frames = []
     for year, paths in files_by_year.items():
         for path in [paths] if isinstance(paths, str) else paths:
-            options = {"header": True, "sep": sep, "encoding": encoding, "escape": '"', "multiLine": True}
-            header = spark.read.options(**options).csv(path).columns
-            schema = T.StructType([T.StructField(name, T.StringType()) for name in [*header, CORRUPT_LINE]])
-            lines = spark.read.schema(schema).options(columnNameOfCorruptRecord=CORRUPT_LINE, **options).csv(path)
+            options = {"sep": sep, "escape": '"'}
+            header = spark.read.options(header=True, encoding=encoding, **options).csv(path).columns
+            schema = ", ".join(f"`{name}` string" for name in [*header, CORRUPT_LINE])
+            records = read_records(spark, path, encoding).where(F.translate("text", '"\ufeff', "") != sep.join(header))
+            parsed = F.from_csv("text", schema, {"columnNameOfCorruptRecord": CORRUPT_LINE, **options})
+            lines = records.select(parsed.alias("_r")).select("_r.*")
             require_columns(lines, RAW_TEXT_COLUMNS, path)
             frames.append(lines.select(*RAW_TEXT_COLUMNS, CORRUPT_LINE, F.lit(int(year)).alias("ano_arquivo")))
     out = frames[0]

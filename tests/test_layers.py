@@ -8,7 +8,7 @@ from raw_lines import BASE_LINE, raw_line
 from roadrisk.operators.clean import trusted_layer
 from roadrisk.plans import etl, refresh
 from roadrisk.sources.layers import read_layer, write_layer
-from roadrisk.sources.tables import RAW_TEXT_COLUMNS
+from roadrisk.sources.tables import RAW_TEXT_COLUMNS, read_records
 
 
 def test_layer_version_counts_once_finished(spark, tmp_path):
@@ -64,3 +64,18 @@ def test_yearly_files_in_any_column_order(spark, raw_frame, tmp_path):
     with pytest.raises(ValueError, match="horario"):
         header = [c for c in RAW_TEXT_COLUMNS if c != "horario"]
         refresh.trusted_from_yearly_files(spark, {2024: _write_csv(tmp_path / "c.csv", header, lines)}, str(tmp_path / "no"))
+
+
+def test_one_file_is_read_by_several_tasks(spark, tmp_path):
+    # Invented records; some hold line breaks and quotes, and the last line never closes its quote.
+    records = [f'{i};"a{i}\n\n""b;\n{i}"' if i % 7 == 0 else f"{i};plain {i}" for i in range(3000)]
+    path = tmp_path / "one.csv"
+    path.write_text("\n".join([*records, 'stray;"', "after"]) + "\n", encoding="ISO-8859-1")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 5
+        got = sorted(r.text for r in read_records(spark, str(path), "ISO-8859-1").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == sorted([*records, 'stray;"', "after"])
