@@ -1,13 +1,17 @@
 """Byte-pair encoding by a tokenization automaton, and decoding by its arc labels.
 
-The automaton reads a word as a sequence of tokens and accepts exactly the
-sequence that applying the merges in order would give.  It is built by one gadget
-per merge ``(left, right)``: a new arc for the joined token runs beside every path
-``left right``, and that path itself is cut.  Which arcs remain between two tokens
-depends only on the pieces that meet where they touch, so the arcs are kept as the
-list of cuts and looked up for a pair of tokens when it first occurs.
-
-Every prefix of a word has exactly one accepted path, so encoding goes through a
+The automaton reads a word as a sequence of tokens and accepts exactly the sequence that
+applying the merges in order would give.  It is compiled before the first text, merge by
+merge.  Its states say which tokens may not come next.  The gadget of a merge ``(left, right)``
+
+* gives the joined token the state that ``right`` leads to at that time, because it ends alike;
+* leads ``left`` to a new state, which also shuts out ``right``: that path is now the joined token.
+
+A state that shuts out a token also shuts out all tokens later made from it as their left part.
+Tokens are numbered so that these lie side by side, hence a state is a short sorted list of
+ranges.  A vocabulary of 50,000 tokens has about 15,000 states.
+
+Every prefix of a word has exactly one accepted path, so encoding follows the table through a
 word from left to right and rarely has to turn back.
 """
 
@@ -16,7 +20,9 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +46,55 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def compile_states(tokens: Iterable[int], merges: list[tuple[int, int, int]]) -> tuple[dict[int, int], dict[int, list[int]]]:
+    """The place of every token in a fixed order, and the state each token leads to.
+
+    A state is a sorted list of places: from the first to the second, from the third to the
+    fourth and so on, no token may come next.  ``merges`` holds left part, right part and joined
+    token, in order.
+    """
+    made: dict[int, int] = {}
+    children: dict[int, list[int]] = {}
+    for step, (left, _, joined) in enumerate(merges):
+        if joined not in made:
+            made[joined] = step
+            children.setdefault(left, []).append(joined)
+    # Depth first, the latest child first: a token is followed by all that were made from it since any step.
+    places: dict[int, int] = {}
+    ends: dict[int, int] = {}
+    open_tokens = [(t, False) for t in tokens if t not in made]
+    while open_tokens:
+        token, done = open_tokens.pop()
+        if done:
+            ends[token] = len(places)
+            continue
+        places[token] = len(places)
+        open_tokens.append((token, True))
+        open_tokens += [(child, False) for child in children.get(token, [])]
+
+    states: dict[int, tuple] = {}
+    for step, (left, right, joined) in enumerate(merges):
+        if made[joined] == step:
+            states[joined] = states.get(right, ())
+        later = children.get(right, [])
+        since = bisect_left(later, step, key=made.__getitem__)
+        end = ends[later[since]] if since < len(later) else places[right] + 1
+        states[left] = (*states.get(left, ()), (places[right], end))
+    lists = {state: _joined_ranges(state) for state in set(states.values())}
+    return places, {token: lists[states[token]] if token in states else [] for token in places}
+
+
+def _joined_ranges(ranges: tuple) -> list[int]:
+    """Sorted ends of the union of ranges."""
+    out: list[int] = []
+    for start, end in sorted(ranges):
+        if out and start <= out[-1]:
+            out[-1] = max(out[-1], end)
+        else:
+            out += [start, end]
+    return out
+
+
 class TokenAutomaton:
     """Arcs between tokens of a byte-level vocabulary, compiled from its merges.
 
@@ -56,14 +111,9 @@ class TokenAutomaton:
                 self.labels[i] = bytes(letters[c] for c in token)
         self.tokens = {label: i for i, label in self.labels.items() if i not in self.special.values()}
         self.longest = max(map(len, self.tokens), default=1)
-        self.cuts: dict[tuple[int, int], int] = {}
-        # How each joined token was made: its two parts and the step of the gadget that joined them.
-        self.parts: dict[int, tuple[int, int, int]] = {}
-        for step, (left, right) in enumerate(merges):
-            a, b, joined = vocabulary[left], vocabulary[right], vocabulary[left + right]
-            self.cuts.setdefault((a, b), step)
-            self.parts.setdefault(joined, (a, b, step))
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.places, self.shut = compile_states(
+            self.tokens.values(), [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
+        )
         self.words = _Words(self)
         marks = "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True))
         self.special_pattern = regex.compile(f"({marks})") if marks else None
@@ -76,31 +126,9 @@ class TokenAutomaton:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         return cls(model["vocab"], merges, {t["content"]: t["id"] for t in content.get("added_tokens", [])})
 
-    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
-        """The pieces at one end of a token, each with the step at which it was joined into the next larger one."""
-        pieces, until = [(token, float("inf"))], 0
-        while token in self.parts:
-            *halves, until = self.parts[token]
-            token = halves[side]
-            pieces.append((token, until))
-        return pieces
-
     def has_arc(self, before: int, token: int) -> bool:
-        """Whether ``token`` may follow ``before``: no gadget cut the place where they touch.
-
-        A cut counts if both pieces were still free at its step.  Where the right piece
-        was joined at that same step, the left pair came first and took it.
-        """
-        known = self.arcs.get((before, token))
-        if known is None:
-            rights = self._edge(token, 0)
-            known = not any(
-                (step := self.cuts.get((a, b))) is not None and step < a_until and step <= b_until
-                for a, a_until in self._edge(before, 1)
-                for b, b_until in rights
-            )
-            self.arcs[before, token] = known
-        return known
+        """Whether the state that ``before`` leads to has an arc for ``token``."""
+        return not bisect_right(self.shut[before], self.places[token]) % 2
 
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         """The accepted token sequence of one pre-split word.
@@ -158,6 +186,12 @@ class _Words(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def worker_automaton(content: bytes) -> TokenAutomaton:
+    """One automaton per Python worker, compiled for its first task."""
+    return TokenAutomaton.from_json(content)
+
+
 def tokenize_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with ``ids`` and ``decoded`` added, or replaced if there.
 
@@ -171,7 +205,7 @@ def tokenize_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = TokenAutomaton.from_json(shared.value)
+        automaton = worker_automaton(shared.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)

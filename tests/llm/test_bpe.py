@@ -41,6 +41,27 @@ def test_merges_of_equal_letters_go_from_the_left():
     assert automaton.encode_word(b"aaaaab") == (2, 4, 1)
 
 
+def merged(word: str, merges: list[tuple[str, str]]) -> list[str]:
+    """A word after applying every merge in turn."""
+    parts = list(word)
+    for left, right in merges:
+        i = 0
+        while i + 1 < len(parts):
+            if (parts[i], parts[i + 1]) == (left, right):
+                parts[i : i + 2] = [left + right]
+            i += 1
+    return parts
+
+
+def test_arcs_are_the_pairs_that_merging_leaves():
+    merges = [("a", "b"), ("b", "c"), ("c", "ab"), ("a", "a"), ("aa", "a"), ("c", "c")]
+    vocabulary = {t: i for i, t in enumerate(["a", "b", "c", *(x + y for x, y in merges)])}
+    automaton = TokenAutomaton(vocabulary, merges)
+    for x in vocabulary:
+        for y in vocabulary:
+            assert automaton.has_arc(vocabulary[x], vocabulary[y]) == (merged(x + y, merges) == [x, y]), (x, y)
+
+
 def test_table_round_trip(spark):
     rows = [(1, "some text\n", b"x"), (2, None, None), (3, "", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, ids binary")
