@@ -79,7 +79,7 @@ def pack_texts(docs: DataFrame, spec: InterpolationSpec) -> DataFrame:
 
     ``words`` holds the distinct word hashes of the block, ``uses`` how often each occurs, and
     ``places`` the texts as ranks of their words by frequency, each text closed by the end
-    mark.  A block is named after its first document.
+    mark.  Blocks are numbered as they are made, so documents may repeat.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,8 +98,8 @@ def pack_texts(docs: DataFrame, spec: InterpolationSpec) -> DataFrame:
                 _packed(ranks[places]),
             ]
             return pa.RecordBatch.from_arrays(
-                [pa.array([ids[0]], pa.int64()), *[pa.array([c], pa.binary()) for c in columns]],
-                names=["block", "ids", "training", "sizes", "words", "uses", "places"],
+                [pa.array([c], pa.binary()) for c in columns],
+                names=["ids", "training", "sizes", "words", "uses", "places"],
             )
 
         for batch in batches:
@@ -117,8 +117,9 @@ def pack_texts(docs: DataFrame, spec: InterpolationSpec) -> DataFrame:
         if ids:
             yield packed()
 
-    schema = "block bigint, ids binary, training binary, sizes binary, words binary, uses binary, places binary"
-    return docs.select("doc_id", "training", "text").mapInArrow(pack, schema)
+    schema = "ids binary, training binary, sizes binary, words binary, uses binary, places binary"
+    blocks = docs.select("doc_id", "training", "text").mapInArrow(pack, schema)
+    return blocks.select(F.monotonically_increasing_id().alias("block"), "*")
 
 
 @dataclass
@@ -329,7 +330,8 @@ def score_texts(docs: DataFrame, spec: InterpolationSpec = InterpolationSpec())
     ``docs`` needs ``doc_id``, ``text`` and ``training`` (whether to learn from it); other
     columns are ignored.  A null or blank text consists of the end mark alone.  ``base_score``
     is the smoothed word model's logarithm of the probability, ``score`` that of the interpolated
-    model.  Nothing to learn from leaves an even chance for every word.
+    model.  Repeated rows are scored and learnt from each time.  Nothing to learn from leaves
+    an even chance for every word.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     blocks = staged(pack_texts(docs, spec), "packed-texts")

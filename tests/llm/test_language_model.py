@@ -47,3 +47,10 @@ def test_small_tables(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA)).collect() == []
     (row,) = score_texts(spark.createDataFrame([(1, "a b", False, 0)], SCHEMA)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
+
+
+def test_repeated_rows_are_scored_each_time(spark):
+    rows = [(5, "one two three", True, 0)] * 9 + [(5, "one two", False, 0)]
+    got = score_texts(spark.createDataFrame(rows, SCHEMA).repartition(3), InterpolationSpec(block_bytes=1)).collect()
+    assert sorted(r.n_tokens for r in got) == [3] + [4] * 9
+    assert {r.train_tokens for r in got} == {36} and {r.n_known for r in got} == {3, 4}
