@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ class MixSpec:
     """Weights that repeat over the sources in order, the mix's size, and how it is dealt out.
 
     ``total`` is the size of the mix as a share of all words, and ``most`` how often
-    a source may be repeated.  ``shards`` is a power of two.
+    a source may be repeated.  ``shards``, a power of two, is doubled until a shard holds at
+    most ``shard_words`` on average; the ``blocks`` of a source grow with it.
     """
 
     weights: tuple[int, ...] = (5, 2, 1)
@@ -39,8 +40,14 @@ class MixSpec:
     most: int = 2
     blocks: int = 1024
     shards: int = 64
+    shard_words: int = 8_000_000
     seed: int = 17
 
+    def grown_for(self, words: int) -> MixSpec:
+        """The same mix with enough shards and blocks for a corpus of so many words."""
+        doublings = max(0, math.ceil(math.log2(max(1, words) * self.total / self.shard_words / self.shards)))
+        return replace(self, shards=self.shards << doublings, blocks=self.blocks << doublings)
+
 
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for a null."""
@@ -129,7 +136,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _hypergeometric(uniform: Column, good: Column, rest: Column, draws: Column) -> Column:
-    """How many of ``draws`` from ``good + rest`` blocks are good ones, by the inverse distribution function."""
+    """How many of ``draws`` from ``good + rest`` blocks are good ones, by the inverse distribution function.
+
+    Counts over 40 standard deviations from the likeliest one are left out: their chances
+    are lost in the rounding of the sum, and the arrays grow with the root of the blocks only.
+    """
 
     def log_chance(a: Column, k: Column) -> Column:
         return -(
@@ -139,11 +150,19 @@ def _hypergeometric(uniform: Column, good: Column, rest: Column, draws: Column)
             + _log_factorial(a["rest"] - a["draws"] + k)
         )
 
-    def chances(a: Column) -> Column:
-        """Chance of every possible count relative to the likeliest one."""
+    def bounds(a: Column) -> tuple[Column, Column, Column]:
+        """Least, likeliest and largest count that matter."""
         least, most = F.greatest(F.lit(0).cast("bigint"), a["draws"] - a["rest"]), F.least(a["good"], a["draws"])
-        likeliest = F.floor((a["draws"] + 1) * (a["good"] + 1) / (a["good"] + a["rest"] + 2))
-        peak = log_chance(a, F.greatest(least, F.least(most, likeliest)))
+        everything = a["good"] + a["rest"]
+        likeliest = F.greatest(least, F.least(most, F.floor((a["draws"] + 1) * (a["good"] + 1) / (everything + 2))))
+        deviation = F.sqrt(a["draws"] * (a["good"] / F.greatest(everything, F.lit(1))))
+        reach = F.ceil(40 * (deviation + 1))
+        return F.greatest(least, likeliest - reach), likeliest, F.least(most, likeliest + reach)
+
+    def chances(a: Column) -> Column:
+        """Chance of every count within the bounds relative to the likeliest one."""
+        least, likeliest, most = bounds(a)
+        peak = log_chance(a, likeliest)
         return _let(peak, lambda top: F.transform(F.sequence(least, most), lambda k: F.exp(log_chance(a, k) - top)))
 
     def passed(a: Column, each: Column) -> Column:
@@ -158,7 +177,7 @@ def _hypergeometric(uniform: Column, good: Column, rest: Column, draws: Column)
         )
 
     def draw(a: Column) -> Column:
-        least, most = F.greatest(F.lit(0).cast("bigint"), a["draws"] - a["rest"]), F.least(a["good"], a["draws"])
+        least, _, most = bounds(a)
         return F.least(most, least + _let(chances(a), lambda each: passed(a, each)))
 
     return _let(F.struct(uniform.alias("uniform"), good.alias("good"), rest.alias("rest"), draws.alias("draws")), draw)
@@ -208,10 +227,10 @@ def shard_quotas(blocks: DataFrame, spec: MixSpec) -> DataFrame:
     )
 
 
-def plan_mix(docs: DataFrame, spec: MixSpec = MixSpec()) -> tuple[DataFrame, DataFrame]:
-    """Sizes of the documents, and which blocks go where.
+def plan_mix(docs: DataFrame, spec: MixSpec = MixSpec()) -> tuple[DataFrame, DataFrame, MixSpec]:
+    """Sizes of the documents, which blocks go where, and ``spec`` grown to the corpus.
 
-    The first table is ``(doc_id, source_key, size, place, block)``.  The second has one row
+    The first table is ``(doc_id, source_key, size, place)``.  The second has one row
     per block of each source: ``source_size``, ``target``, ``cut``, the ``passes`` shards that
     take the whole block and the ``part`` shard that takes its documents up to the cut.
     """
@@ -219,11 +238,13 @@ def plan_mix(docs: DataFrame, spec: MixSpec = MixSpec()) -> tuple[DataFrame, Dat
     sizes = staged(
         docs.select(
             "doc_id", _source_key("source").alias("source_key"), word_count(F.col("text")).alias("size"), place.alias("place")
-        ).withColumn("block", _block(F.col("place"), spec)),
+        ),
         "mix-sizes",
     )
-    goals = staged(_cuts(sizes, source_targets(sizes, spec), spec), "mix-targets")
-    present = sizes.select("source_key", "block").distinct().join(goals, "source_key")
+    spec = spec.grown_for(sizes.agg(F.sum("size")).first()[0] or 0)
+    blocked = sizes.withColumn("block", _block(F.col("place"), spec))
+    goals = staged(_cuts(blocked, source_targets(sizes, spec), spec), "mix-targets")
+    present = blocked.select("source_key", "block").distinct().join(goals, "source_key")
     copies = F.sequence(F.lit(0), F.col("passes"))
     drawn = present.select("source_key", "block", "passes", "cut", F.explode(copies).alias("copy")).where(
         (F.col("copy") < F.col("passes")) | (F.col("block") <= _block(F.greatest("cut", F.lit(0)), spec)) & (F.col("cut") >= 0)
@@ -248,7 +269,7 @@ def plan_mix(docs: DataFrame, spec: MixSpec = MixSpec()) -> tuple[DataFrame, Dat
     plan = present.join(dealt, ["source_key", "block"], "left").select(
         "source_key", "block", "source_size", "target", "cut", "whole", "part"
     )
-    return sizes, staged(plan, "mix-plan")
+    return sizes, staged(plan, "mix-plan"), spec
 
 
 def _shards(place: Column) -> Column:
@@ -258,31 +279,46 @@ def _shards(place: Column) -> Column:
     return F.concat(F.coalesce("whole", none), F.coalesce(part, none))
 
 
+def _deal(docs: DataFrame, plan: DataFrame, spec: MixSpec) -> DataFrame:
+    """``(shard, row)``: every copy of a document in its shard's partition, in the shard's own random order."""
+    place = _place("doc_id", spec)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), _source_key("source").alias("source_key"), place.alias("place"))
+    keyed = keyed.withColumn("block", _block(F.col("place"), spec))
+    taken = keyed.join(plan, ["source_key", "block"]).select("row", "place", F.explode(_shards(F.col("place"))).alias("shard"))
+    order = F.xxhash64(F.lit(spec.seed), "shard", "place")
+    return taken.repartitionById(spec.shards, F.col("shard").cast("int")).sortWithinPartitions(order).select("shard", "row")
+
+
 def mix_documents(docs: DataFrame, spec: MixSpec = MixSpec()) -> DataFrame:
     """The mix: the rows of ``docs``, each as often as it is taken, dealt to shards and shuffled within them.
 
     ``docs`` needs ``doc_id``, ``source`` (null is a source of its own) and ``text``; all
     its columns are returned.  Blank texts have size 0 and come along with their block.
+    Repeated rows are taken equally often, and an empty table gives an empty mix.
     Runs over the same rows take the same documents.
     """
-    _, plan = plan_mix(docs, spec)
-    place = _place("doc_id", spec)
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), _source_key("source").alias("source_key"), place.alias("place"))
-    keyed = keyed.withColumn("block", _block(F.col("place"), spec))
-    taken = keyed.join(plan, ["source_key", "block"]).select("row", "place", F.explode(_shards(F.col("place"))).alias("shard"))
-    order = F.xxhash64(F.lit(spec.seed), "shard", "place")
-    return taken.repartition(spec.shards, "shard").sortWithinPartitions("shard", order).select("row.*")
+    _, plan, grown = plan_mix(docs, spec)
+    return _deal(docs, plan, grown).select("row.*")
 
 
 def taken_words(docs: DataFrame, spec: MixSpec = MixSpec()) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken, shards)``: what the mix takes of every document."""
-    sizes, plan = plan_mix(docs, spec)
-    shards = _shards(F.col("place"))
-    return sizes.join(plan, ["source_key", "block"]).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size(shards)).cast("bigint").alias("taken"), shards.alias("shards")
-    )
+    """``(doc_id, size, source_size, target, taken, copies)``: what the mix takes of every document.
+
+    The mix is made and written first; ``copies`` counts a document's rows in it.  Rows that
+    share id and source lie at the same place and are taken equally often.
+    """
+    sizes, plan, grown = plan_mix(docs, spec)
+    mix = staged(_deal(docs, plan, grown), "mix")
+    goals = plan.select("source_key", "source_size", "target").distinct()
+    given = sizes.select("doc_id", "source_key", "size", F.lit(0).alias("copy"))
+    dealt = mix.select("row.doc_id", _source_key("row.source").alias("source_key"), F.lit(None).alias("size"), F.lit(1).alias("copy"))
+    same = Window.partitionBy("doc_id", "source_key")
+    copies = F.sum("copy").over(same) / F.sum(1 - F.col("copy")).over(same)
+    counted = given.union(dealt).withColumn("copies", copies.cast("int")).where("copy = 0")
+    taken = (F.col("size") * F.col("copies")).cast("bigint").alias("taken")
+    return counted.join(goals, "source_key").select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of one and a half times the corpus takes."""
-    return taken_words(read_table(spark, data_dir, "documents", ["doc_id", "source", "text"]))
+    """Make a mix of one and a half times the corpus and report how many words of each document it took."""
+    return taken_words(read_table(spark, data_dir, "documents"))

@@ -50,6 +50,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """Query with its question mark, up to the fragment; empty without one."""
+    return F.coalesce(F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """``(rule, rule_host, rule_path, rule_verdict)`` from ``(rule, verdict)`` pairs."""
     frame = spark.createDataFrame(list(rules), "rule string, rule_verdict string")
@@ -65,14 +70,12 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFra
 def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest fitting rule of each distinct ``(host, path)``: ``(host, path, rule, rule_verdict)``.
 
-    Each host is looked up under its own name and every parent domain, so the
-    number of rules only matters to the join.  Of equally long rules, which only
-    repeated rules can be, a blocking one wins.
+    Each host is looked up under its own name and its parent domains of at most as many
+    labels as the longest rule has, so hosts with very many dots cost no more than others.
+    Of equally long rules, which only repeated rules can be, a blocking one wins.
     """
-    names = F.transform(
-        F.sequence(F.lit(1), F.size(F.split("host", r"\."))),
-        lambda n: F.array_join(F.slice(F.split("host", r"\."), n, 100_000), "."),
-    )
+    labels = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
+    names = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, labels + 1)]))
     found = (
         places.select("host", "path", F.explode(names).alias("rule_host"))
         .join(rules, "rule_host")
@@ -82,66 +85,87 @@ def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     return found.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.rule_verdict")
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """``(url, target)``: absolute canonical links and immediate redirects stated in the pages' HTML.
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps carried out."""
 
-    Targets that start with ``/`` belong to the page's own host; other relative ones are left out.
-    """
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    # A last step of dots names a folder, which ends with a slash.
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
+def absolute_url(url: Column, target: Column) -> Column:
+    """``target`` as a page at ``url`` means it; null for an empty one and for other schemes such as ``mailto:``."""
+    site = F.concat(F.substring_index(url, "://", 1), F.lit("://"), url_host(url))
+    path = F.when(url_path(url) == "", "/").otherwise(url_path(url))
+    own = F.regexp_extract(target, r"^[^?#]*", 0)
+    rest = F.substring(target, F.length(own) + 1, F.length(target))
+    return (
+        F.when(target == "", None)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.substring_index(url, "://", 1), F.lit(":"), target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, _without_dots(own), rest))
+        .when(F.startswith(target, F.lit("?")), F.concat(site, path, target))
+        .when(F.startswith(target, F.lit("#")), F.concat(site, path, url_query(url), target))
+        .otherwise(F.concat(site, _without_dots(F.concat(F.regexp_extract(path, r"^.*/", 0), own)), rest))
+    )
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """``(url, target)``: canonical links and immediate redirects stated in the pages' HTML, relative ones resolved."""
     targets = F.array(
         F.regexp_extract(F.regexp_extract("html", _LINK_TAG, 0), _HREF, 1),
         F.regexp_extract(F.regexp_extract("html", _REFRESH_TAG, 0), _REFRESH_TARGET, 1),
     )
-    scheme = F.substring_index("url", "://", 1)
     return (
         pages.where(F.col("url").contains("://") & F.col("html").isNotNull())
         .select("url", F.explode(targets).alias("target"))
-        .select(
-            "url",
-            F.when(F.startswith("target", F.lit("//")), F.concat(scheme, F.lit(":"), "target"))
-            .when(F.startswith("target", F.lit("/")), F.concat(scheme, F.lit("://"), url_host(F.col("url")), "target"))
-            .otherwise(F.col("target"))
-            .alias("target"),
-        )
-        .where(F.col("target").contains("://"))
+        .where("target <> ''")
+        .select("url", absolute_url(F.col("url"), F.col("target")).alias("target"))
+        .where("target is not null")
     )
 
 
-def _place(host: Column, path: Column) -> Column:
-    """Node id of a URL: its host and path, so scheme, query and fragment make no difference."""
-    return F.xxhash64(host, path)
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """``(page_id, host, path, rule, verdict, component_id)``, one row per page.
 
     ``pages`` needs ``page_id`` and ``url``; ``links`` holds ``(url, target)`` pairs of
-    URLs that lead to the same page, null or self-links being ignored.  A null URL, or
-    one without ``://``, has an empty host and path, fits no rule and is allowed.
-    ``component_id`` numbers the alias group and is null for pages without links.
+    URLs that lead to the same page, null or self-links being ignored.  Rules look at host
+    and path; aliases also differ by their query, since ``/view?id=7`` and ``/view?id=8`` are
+    two pages.  A null URL, or one without ``://``, has an empty host and path, fits no rule
+    and is allowed.  ``component_id`` numbers the alias group and is null for pages without
+    links.  Repeated pages get one row each, and an empty table gives an empty one.
     """
-    placed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    ends = links.select(
-        *[f(F.col(c)).alias(f"{n}_{c}") for c in ("url", "target") for n, f in (("host", url_host), ("path", url_path))]
-    ).where("host_url <> '' and host_target <> ''")
+
+    def parts(url: Column) -> list[Column]:
+        return [url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query")]
+
+    node = F.xxhash64("host", "path", "query")
+    placed = pages.select("page_id", *parts(F.col("url"))).withColumn("node", node)
+    ends = links.select(F.struct(*parts(F.col("url"))).alias("a"), F.struct(*parts(F.col("target"))).alias("b"))
     edges = staged(
-        ends.withColumns({"u": _place("host_url", "path_url"), "v": _place("host_target", "path_target")}).distinct(),
+        ends.where("a.host <> '' and b.host <> ''")
+        .withColumns({end: F.xxhash64(f"{row}.host", f"{row}.path", f"{row}.query") for end, row in (("u", "a"), ("v", "b"))})
+        .distinct(),
         "url-links",
     )
-    targets = edges.select(F.col("host_target").alias("host"), F.col("path_target").alias("path"))
-    places = placed.select("host", "path").union(targets).where("host <> ''").distinct()
+    members = edges.select("a.*").union(edges.select("b.*")).distinct()
+    places = placed.select("host", "path").union(members.select("host", "path")).where("host <> ''").distinct()
     decided = staged(match_rules(places, rules), "url-rules")
     groups = staged(connected_components(edges.select("u", "v")), "url-groups")
-    blocked = (
-        decided.select(_place("host", "path").alias("node"), "rule_verdict")
+    verdicts = (
+        members.join(decided, ["host", "path"])
+        .select(node.alias("node"), "rule_verdict")
         .join(groups, "node")
         .groupBy("component")
-        .agg(F.min("rule_verdict").alias("lowest"))
-        .select("component", F.when(F.col("lowest") == BLOCK, BLOCK).otherwise(ALLOW).alias("alias_verdict"))
+        .agg(F.min("rule_verdict").alias("alias_verdict"))
     )
-    aliases = groups.join(blocked, "component", "left")
+    aliases = groups.join(verdicts, "component", "left")
     return (
         placed.join(decided, ["host", "path"], "left")
-        .withColumn("node", _place("host", "path"))
         .join(aliases, "node", "left")
         .select(
             "page_id",

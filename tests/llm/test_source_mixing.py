@@ -52,7 +52,24 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns
     shards = mixed.withColumn("at", F.spark_partition_id()).collect()
     copies = Counter(r.doc_id for r in shards)
-    assert copies == Counter({i: len(r.shards) for i, r in got.items() if r.shards})
+    assert copies == Counter({i: r.copies for i, r in got.items() if r.copies})
+    assert len({r.at for r in shards}) == MixSpec().shards
+
+
+def test_shards_grow_with_the_corpus_and_keep_the_targets(spark):
+    rows, docs = made_up_docs(spark)
+    words = sum(len((text or "").split()) for _, _, text, _ in rows)
+    spec = MixSpec(shards=2, blocks=64, shard_words=words // 20)
+    assert spec.grown_for(words).shards == 32 and spec.grown_for(words).blocks == 1024
+    got = taken_words(docs, spec)
+    assert abs(got.agg(F.sum("taken")).first()[0] - 1.5 * words) <= 7 * 101
+
+
+def test_repeated_rows_are_taken_equally_often(spark):
+    rows = [(i % 50, "s", "a b c") for i in range(150)] + [(None, "s", "a b c")]
+    got = taken_words(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()
+    copies = {r.doc_id: r.copies for r in got}
+    assert len(got) == 151 and all(r.taken == 3 * copies[r.doc_id] and r.copies in (1, 2) for r in got)
 
 
 def test_hypergeometric_draws_follow_the_distribution(spark):

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urljoin
 
-from roadrisk.llm.url_filter import DEFAULT_RULES, judge_urls, page_links, rule_table
+from pyspark.sql import functions as F
+
+from roadrisk.llm.url_filter import DEFAULT_RULES, absolute_url, judge_urls, page_links, rule_table
 
 URLS = [
     "http://a.example.org/en/1234", "https://Example.ORG/es/5", "https://example.org/es", "http://x.org", "http://x.org?a/b",
@@ -46,3 +49,28 @@ def test_aliases_share_blocks_unless_one_is_allowed(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     got = judge_urls(pages, rule_table(spark, DEFAULT_RULES), page_links(pages)).orderBy("page_id").collect()
     assert [r.verdict for r in got] == ["block", "block", "block", "allow", "allow", "allow", "block"]
+
+
+def test_aliases_are_told_apart_by_their_query(spark):
+    # Made-up pages: one of two views leads to a blocked page.
+    rows = [
+        (1, "http://a.net/view?id=7", '<link rel="canonical" href="http://b.com/de/9">'),
+        (2, "http://a.net/view?id=8", "<p>another page</p>"),
+        (3, "http://a.net/dir/list", '<meta http-equiv="refresh" content="0;url=../view?id=7">'),
+        (4, "http://" + "x." * 3000 + "com/de/1", None),
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = judge_urls(pages, rule_table(spark, DEFAULT_RULES), page_links(pages)).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "block", "block"]
+
+
+def test_relative_targets_are_resolved(spark):
+    bases = ["http://a.net/x/y/z?q=1", "http://a.net", "https://a.net/x/"]
+    targets = ["p.html", "?id=3", "/r/../s", "../t?u=/../v", "./w", "//b.net/c", "ftp://c.net/d", "..", "../../../../e", "#top", "f/./g/"]
+    pairs = [(b, t) for b in bases for t in targets]
+    got = spark.createDataFrame(pairs, "url string, target string").select("url", "target", absolute_url(F.col("url"), F.col("target")).alias("full"))
+    for row in got.collect():
+        # An empty path and "/" are the same page.
+        assert row.full.replace("net/#", "net#") == urljoin(row.url, row.target).replace("a.net?", "a.net/?"), row
+    odd = spark.createDataFrame([("http://a.net/", ""), ("http://a.net/", "mailto:x@b.net")], "url string, target string")
+    assert [r[0] for r in odd.select(absolute_url(F.col("url"), F.col("target"))).collect()] == [None, None]
