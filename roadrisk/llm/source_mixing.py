@@ -15,6 +15,7 @@ each source, disjoint from all others, and shuffles its documents locally.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.tables import read_table, staged
+from roadrisk.sources.layers import checkpoint_root, write_layer
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -308,7 +310,8 @@ def taken_words(docs: DataFrame, spec: MixSpec = MixSpec()) -> DataFrame:
     share id and source lie at the same place and are taken equally often.
     """
     sizes, plan, grown = plan_mix(docs, spec)
-    mix = staged(_deal(docs, plan, grown), "mix")
+    spark = docs.sparkSession
+    mix = spark.read.parquet(write_layer(_deal(docs, plan, grown), os.path.join(checkpoint_root(spark), "source-mix")))
     goals = plan.select("source_key", "source_size", "target").distinct()
     given = sizes.select("doc_id", "source_key", "size", F.lit(0).alias("copy"))
     dealt = mix.select("row.doc_id", _source_key("row.source").alias("source_key"), F.lit(None).alias("size"), F.lit(1).alias("copy"))
