@@ -399,3 +399,55 @@ def fatal_combinations(analytics: DataFrame, conditions: Sequence[str] = ANALYTI
         share.alias("pct_fatal"),
         F.try_divide(share, overall).alias("razao"),
     )
+
+
+def monthly_nowcast(typed_with_batch: DataFrame, batches: DataFrame) -> DataFrame:
+    """Accidents of each month as published, and how many there will be once late reports are in.
+
+    Chain ladder: from the months that have been waited for long enough, ``f(j)`` tells by how much
+    the accidents known after ``j`` months grow within the next one; the factors that a month
+    still has ahead are multiplied.
+    """
+
+    def month(day: str) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    published = batches.select("lote_id", "publicado_em")
+    first = (
+        typed_with_batch.where(F.col("id").isNotNull() & (F.year("data") == F.col("ano_arquivo")))
+        .select("lote_id", "ano_arquivo", "id", "data")
+        .join(published, "lote_id")
+        .groupBy("ano_arquivo", "id")
+        .agg(F.min(F.struct("publicado_em", "data")).alias("first"))
+    )
+    latest = batches.groupBy("ano_arquivo").agg(F.max(month("publicado_em")).alias("latest"))
+    known = (
+        first.groupBy("ano_arquivo", month("first.data").alias("month"), month("first.publicado_em").alias("seen"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(latest, "ano_arquivo", "left")
+        .withColumn("waited", F.greatest(F.lit(0), F.col("latest") - F.col("month")))
+        .withColumn("lag", F.greatest(F.lit(0), F.least("waited", F.col("seen") - F.col("month"))))
+    )
+    growth = (
+        known.where("waited > 0")
+        .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("waited") - 1)))
+        .groupBy("j")
+        .agg(F.sum(F.when(F.col("lag") <= F.col("j"), F.col("n"))).alias("before"), F.sum(F.when(F.col("lag") <= F.col("j") + 1, F.col("n"))).alias("after"))
+        .withColumn("f", F.coalesce(F.col("after") / F.col("before"), F.lit(1.0)))
+    )
+    # One row per month of delay.
+    ahead = growth.select(F.col("j").alias("waited"), F.product("f").over(Window.orderBy(F.col("j").desc())).alias("fator"))
+    return (
+        known.groupBy("ano_arquivo", "month", "waited")
+        .agg(F.sum("n").alias("publicados"))
+        .join(ahead, "waited", "left")
+        .withColumn("fator", F.coalesce("fator", F.lit(1.0)))
+        .select(
+            "ano_arquivo",
+            (F.col("month") - F.col("ano_arquivo") * 12).cast("int").alias("mes"),
+            F.col("waited").cast("int").alias("atraso_maximo"),
+            "publicados",
+            "fator",
+            (F.col("publicados") * F.col("fator")).alias("estimados"),
+        )
+    )

@@ -377,3 +377,41 @@ def secondary_accidents(trusted: DataFrame, seconds: int = 7200, metres: int = 2
         .groupBy("uf", "br", "id")
         .agg(F.countDistinct("other").alias("anteriores"), F.min(gap).alias("intervalo_s"))
     )
+
+
+def priority_robustness(analytics: DataFrame, places: int = 15) -> DataFrame:
+    """The hotspot list by total severity, by deaths, by victims, and without each segment's worst accident.
+
+    Rows of a segment that share an id are one accident; rows without an id are one each.
+    """
+    known = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("mortos", "feridos_graves", "feridos_leves", "indice_gravidade")}
+    accidents = (
+        analytics.where(F.col("trecho").isNotNull())
+        .groupBy("trecho", "id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(known["indice_gravidade"]).alias("ig"),
+            F.max(known["indice_gravidade"]).alias("one"),
+            F.sum(known["mortos"]).alias("dead"),
+            F.sum(known["mortos"] + known["feridos_graves"] + known["feridos_leves"]).alias("victims"),
+        )
+    )
+    worst = F.max(F.when(F.col("id").isNull(), F.col("one")).otherwise(F.col("ig")))
+    sums = accidents.groupBy("trecho").agg(
+        F.sum("rows").alias("acidentes"),
+        F.sum("ig").alias("base"),
+        F.sum("dead").alias("mortos"),
+        F.sum("victims").alias("vitimas"),
+        (F.sum("ig") - worst).alias("sem_pior"),
+    )
+    # One row per segment and scenario, bounded by the road network.
+    order = Window.partitionBy("cenario").orderBy(F.col("pontos").desc(), "trecho")
+    ranked = sums.unpivot(["trecho", "acidentes"], ["base", "mortos", "vitimas", "sem_pior"], "cenario", "pontos").withColumn(
+        "posicao", F.row_number().over(order)
+    )
+    in_base = ranked.where("cenario = 'base'").select("trecho", F.col("posicao").alias("posicao_base"))
+    return (
+        ranked.where(F.col("posicao") <= places)
+        .join(in_base, "trecho")
+        .select("cenario", "posicao", "trecho", "pontos", "posicao_base", "acidentes")
+    )

@@ -11,6 +11,7 @@ source table is unchanged (same size, file count and modification time).
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.operators.clean import trusted_layer, typed_reports
 from roadrisk.operators.features import DEFAULT_SPEC, FeatureSpec, build_features, discover_layout_flags
 from roadrisk.operators.segments import road_profile, segment_profile, segment_rollup
-from roadrisk.sources.layers import exists, fingerprint, stage_path
+from roadrisk.sources.layers import checkpoint_root, exists, fingerprint, write_layer
 from roadrisk.sources.tables import REPORTS, read_batches, read_regions, read_reports, table_path
 
 # Trusted layers already staged in this process, by session, source folder and
@@ -28,6 +29,16 @@ from roadrisk.sources.tables import REPORTS, read_batches, read_regions, read_re
 _STAGED_TRUSTED: dict[tuple, str] = {}
 
 
+def layer_root(spark: SparkSession, name: str) -> str:
+    """Where the reports keep the versions of a layer, under the shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), "roadrisk-layers", name)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the newest version of a layer and return what was written."""
+    return df.sparkSession.read.parquet(write_layer(df, layer_root(df.sparkSession, name)))
+
+
 class AccidentData:
     """The raw tables of one data folder and the layers derived from them."""
 
@@ -66,7 +77,7 @@ class AccidentData:
         key = (id(self.spark), self.data_dir, fingerprint(self.spark, table_path(self.data_dir, REPORTS)))
         path = _STAGED_TRUSTED.get(key)
         if path is None or not exists(self.spark, path):
-            path = stage_path(trusted_layer(self.raw), "trusted")
+            path = write_layer(trusted_layer(self.raw), layer_root(self.spark, "trusted"))
             _STAGED_TRUSTED[key] = path
         return self.spark.read.parquet(path)
 

@@ -1,8 +1,8 @@
 """Reports of the cleaning step and the layer-building queries.
 
 Each function takes a Spark session and the folder holding the source tables
-and returns a lazy DataFrame; the ``run_*`` jobs in :mod:`roadrisk.plans.jobs`
-write the same results as layers.
+and returns a DataFrame; the layer-building ones write their layer first and return
+what they wrote.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import clean, profiles
 from roadrisk.operators.features import layout_tokens, rare_causes
-from roadrisk.plans.data import accident_data
+from roadrisk.plans.data import accident_data, written
 from roadrisk.schema import EXPECTED_LAYOUT_FLAGS, FEATURE_COLUMNS, SEGMENT_COLUMNS, TRUSTED_COLUMNS
 
 # Columns the analytics query shows next to the features.
@@ -53,12 +53,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics accident rows: identifying columns plus every engineered feature."""
     data = accident_data(spark, data_dir)
     cols = ANALYTICS_VIEW_BASE + FEATURE_COLUMNS + data.layout_flags + ["causa_acidente_agrupada"]
-    return data.analytics.select(*cols)
+    return written(data.analytics.select(*cols), "analytics")
 
 
 def segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per road segment with volume, victims and severity statistics."""
-    return accident_data(spark, data_dir).segments
+    return written(accident_data(spark, data_dir).segments, "segments")
 
 
 def layout_token_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,12 @@ def publication_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.publication_lag_profile(data.typed_with_batch, data.batches)
 
 
+def monthly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per month, published so far and expected once late reports are in."""
+    data = accident_data(spark, data_dir, stage=False)
+    return profiles.monthly_nowcast(data.typed_with_batch, data.batches)
+
+
 def layer_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape of the trusted, analytics and segment layers against their expected columns."""
     data = accident_data(spark, data_dir)

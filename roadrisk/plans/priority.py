@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import segments
-from roadrisk.plans.data import accident_data
+from roadrisk.plans.data import accident_data, written
 
 
 def road_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +60,14 @@ def segment_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots and most lethal segments, each with interventions."""
-    return segments.priority_list(accident_data(spark, data_dir).segment_profile)
+    return written(segments.priority_list(accident_data(spark, data_dir).segment_profile), "priority")
 
 
 def priority_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether segments chosen on one year's accidents would have held next year's deaths and severity."""
     return segments.priority_backtest(accident_data(spark, data_dir).analytics)
+
+
+def priority_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the hotspot list depends on the severity weights and on single accidents with many victims."""
+    return segments.priority_robustness(accident_data(spark, data_dir).analytics)
