@@ -27,3 +27,9 @@ def test_constant_and_missing_values_give_null(spark):
 def test_hexadecimal_text_is_no_number(spark):
     frame = spark.createDataFrame([("0x1p3",), ("0X1P3",), ("1,5",)], "km string")
     assert [r[0] for r in frame.select(parse_decimal("km")).collect()] == [None, None, 1.5]
+
+
+def test_rows_are_summed_before_pairs_are_made(spark):
+    frame = spark.createDataFrame([(1.0, 2.0), (2.0, 5.0)], "a double, b double")
+    plan = correlation_matrix(frame, {"x": ["a", "b"]})._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan[plan.rindex("Aggregate") :]
