@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from roadrisk.operators.segments import sums_by_category, usual
 from roadrisk.plans.clusters import segment_clustering
 
 
 def test_clustering_reads_segments_not_accidents(spark, small_dir):
     files = segment_clustering(spark, small_dir).segments.inputFiles()
     assert files and all("cluster-segments" in f for f in files)
+
+
+def test_usual_category_comes_from_sums(spark):
+    rows = [("s", "PR", "1", kind, 1) for kind in ["b", "a", "b", "a", None, None, None]] + [("t", "PR", "1", None, None)]
+    sums = sums_by_category(spark.createDataFrame(rows, "trecho string, uf string, br string, kind string, x int"), ["kind"], {"x": F.col("x")})
+    assert sums.count() == 4
+    found = sums.groupBy("trecho").agg(usual("kind").alias("kind"), F.sum("x").alias("x")).collect()
+    assert {r.trecho: (r.kind, r.x) for r in found} == {"s": ("a", 7), "t": (None, None)}
