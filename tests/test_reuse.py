@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators.segments import sums_by_category, usual
 from roadrisk.plans.clusters import segment_clustering
 from roadrisk.plans.data import shared_layers
+from roadrisk.plans.risk import segment_risk
 
 
 def test_clustering_reads_segments_not_accidents(spark, small_dir):
@@ -14,6 +15,12 @@ def test_clustering_reads_segments_not_accidents(spark, small_dir):
     assert files and all("cluster-segments" in f for f in files)
 
 
+def test_risk_tables_read_segments_not_accidents(spark, small_dir):
+    run = segment_risk(spark, small_dir)
+    files = [*run.segments.inputFiles(), *run.structural.inputFiles()]
+    assert files and all("/risk-" in f for f in files)
+
+
 def test_reports_of_one_job_share_the_analytics_layer(spark, small_dir):
     with shared_layers(spark, small_dir) as data:
         assert all("/analytics-" in f for f in data.analytics.inputFiles())
